@@ -20,8 +20,21 @@ def valid_outcome(y: str) -> F.Column:
     return F.col(y).isin(0, 1)
 
 
-def _weighted_sums(w: str, y: str):
+def _valid_rows(df: DataFrame, y: str, freq: str | None) -> DataFrame:
+    """Respondent rows with a valid outcome; cells already hold valid-row sums."""
+    return df if freq else df.where(valid_outcome(y))
+
+
+def _weighted_sums(w: str, y: str, freq: str | None = None):
+    """n, sum(w) and sum(w*y) over valid rows.
+
+    With `freq`, the input is weighted cells: `freq` counts the cell's valid
+    rows and `y` holds the sum of their outcomes.
+    """
     wc, yc = F.col(w), F.col(y).cast("double")
+    if freq:
+        fc = F.col(freq)
+        return [F.sum(fc).alias("n"), F.sum(wc * fc).alias("_sw"), F.sum(wc * yc).alias("_swy")]
     return [
         F.count(F.lit(1)).alias("n"),
         F.sum(wc).alias("_sw"),
@@ -39,14 +52,15 @@ def _subgroup_moe(p: F.Column, n: F.Column, deff: F.Column, z: float) -> F.Colum
 
 
 def weighted_proportion(
-    df: DataFrame, y: str, weight: str, by: Sequence[str], eff_n: DataFrame, z: float = Z95
+    df: DataFrame, y: str, weight: str, by: Sequence[str], eff_n: DataFrame, z: float = Z95,
+    freq: str | None = None,
 ) -> DataFrame:
     """Per group: valid rows, p = sum(w*y)/sum(w), se, moe and the unclamped interval.
 
     `eff_n` holds (by..., eff_n), the effective size of each group's weights
     over all its rows (rounded, as reported).
     """
-    sums = df.where(valid_outcome(y)).groupBy(*by).agg(*_weighted_sums(weight, y))
+    sums = _valid_rows(df, y, freq).groupBy(*by).agg(*_weighted_sums(weight, y, freq))
     out = sums.join(F.broadcast(eff_n.select(*by, "eff_n")), list(by), "right")
     p = _p()
     se = F.sqrt(F.try_divide(p * (F.lit(1.0) - p), F.col("eff_n")))
@@ -62,14 +76,27 @@ def weighted_proportion(
     )
 
 
-def compare_estimates(df: DataFrame, y: str, weight: str, by: Sequence[str], benchmark: str) -> DataFrame:
-    """Unweighted and weighted means, their shift, and the mean of a benchmark column."""
-    yc = F.col(y).cast("double")
-    sums = df.where(valid_outcome(y)).groupBy(*by).agg(
-        F.avg(yc).alias("unweighted"),
-        (F.sum(F.col(weight) * yc) / F.sum(weight)).alias("weighted"),
-        F.avg(benchmark).alias("benchmark"),
-    )
+def compare_estimates(df: DataFrame, y: str, weight: str, by: Sequence[str], benchmark: str,
+                      freq: str | None = None, benchmark_n: str | None = None) -> DataFrame:
+    """Unweighted and weighted means, their shift, and the mean of a benchmark column.
+
+    With `freq` the input is weighted cells: `y` and `benchmark` hold sums over
+    the cell's valid rows, `freq` and `benchmark_n` their counts.
+    """
+    yc, w = F.col(y).cast("double"), F.col(weight)
+    if freq:
+        aggs = [
+            (F.sum(yc) / F.sum(freq)).alias("unweighted"),
+            (F.sum(w * yc) / F.sum(w * F.col(freq))).alias("weighted"),
+            F.try_divide(F.sum(benchmark), F.sum(benchmark_n)).alias("benchmark"),
+        ]
+    else:
+        aggs = [
+            F.avg(yc).alias("unweighted"),
+            (F.sum(w * yc) / F.sum(w)).alias("weighted"),
+            F.avg(benchmark).alias("benchmark"),
+        ]
+    sums = _valid_rows(df, y, freq).groupBy(*by).agg(*aggs)
     return sums.select(
         *by,
         "unweighted",
@@ -129,11 +156,12 @@ def level_estimates(
 
 
 def weighted_crosstab(
-    df: DataFrame, y: str, weight: str, by: Sequence[str], row: str, col: str, deff: DataFrame, z: float = Z95
+    df: DataFrame, y: str, weight: str, by: Sequence[str], row: str, col: str, deff: DataFrame, z: float = Z95,
+    freq: str | None = None,
 ) -> DataFrame:
     """Every observed row x col cell: n, weighted p, moe and the cell's share of the group's weight."""
-    rows = df.where(valid_outcome(y) & F.col(row).isNotNull() & F.col(col).isNotNull())
-    sums = rows.groupBy(*by, row, col).agg(*_weighted_sums(weight, y))
+    rows = _valid_rows(df, y, freq).where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    sums = rows.groupBy(*by, row, col).agg(*_weighted_sums(weight, y, freq)).where(F.col("n") > 0)
     totals = sums.groupBy(*by).agg(F.sum("_sw").alias("_total_w"))
     out = sums.join(totals, list(by)).join(F.broadcast(deff.select(*by, "deff")), list(by))
     p = _p()

@@ -23,21 +23,31 @@ from pyspark.sql import types as T
 MAX_TARGET_ROWS = 100_000
 
 
-def collect_targets(targets: DataFrame) -> list[tuple[str, list[tuple[str, float]]]]:
-    """Margins as [(variable, [(category, share), ...])] in raking order.
+Margins = list[tuple[str, list[tuple[str, float]]]]
+TARGET_SCHEMA = "var_order int, variable string, category string, share double"
 
-    The margins table is a small dimension; its size is checked before it is
-    brought to the driver.
+
+def margins_from_rows(rows) -> Margins:
+    """[(variable, [(category, share), ...])] in raking order from (var_order, variable, category, share) rows.
+
+    Repeated (variable, category) rows are copies and count once.
     """
+    order: dict[str, int] = {}
+    cats: dict[str, dict[str, float]] = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        order.setdefault(r[1], r[0])
+        cats.setdefault(r[1], {}).setdefault(r[2], float(r[3]))
+    return [(v, list(cats[v].items())) for v in sorted(order, key=lambda v: (order[v], v))]
+
+
+def collect_targets(targets: DataFrame | list) -> Margins:
+    """Margins in raking order. A DataFrame (a small dimension) is size-checked before collection."""
+    if not isinstance(targets, DataFrame):
+        return targets
     rows = targets.select("var_order", "variable", "category", "share").limit(MAX_TARGET_ROWS + 1).collect()
     if len(rows) > MAX_TARGET_ROWS:
         raise ValueError(f"more than {MAX_TARGET_ROWS} margin rows")
-    order: dict[str, int] = {}
-    cats: dict[str, list[tuple[str, float]]] = {}
-    for r in sorted(rows, key=lambda r: (r["var_order"], r["variable"], r["category"])):
-        order.setdefault(r["variable"], r["var_order"])
-        cats.setdefault(r["variable"], []).append((r["category"], float(r["share"])))
-    return [(v, cats[v]) for v in sorted(order, key=lambda v: (order[v], v))]
+    return margins_from_rows([tuple(r) for r in rows])
 
 
 def _ipf(
@@ -75,7 +85,7 @@ def _ipf(
 
 def rake_cells(
     cells: DataFrame,
-    targets: DataFrame,
+    targets: DataFrame | Margins,
     by: Sequence[str],
     count: str = "n",
     max_iter: int = 100,
@@ -204,18 +214,18 @@ def weight_diagnostics(df: DataFrame, weight: str, by: Sequence[str] = (), freq:
     f = _freq(freq)
     w = F.col(weight)
     if freq:
-        first = _group_stats(
-            df, by, F.sum(f).alias("_n"), (F.sum(w * f) / F.sum(f)).alias("weight_mean")
-        )
-        second = _attach(df, first, by)
+        # One pass: with weights near 1 the second-moment form loses nothing material.
+        n = F.sum(f)
+        mean = F.sum(w * f) / n
+        var = F.greatest(F.sum(w * w * f) / n - mean * mean, F.lit(0.0))
         stats = _group_stats(
-            second,
+            df,
             by,
-            F.first("_n").cast("long").alias("n"),
-            F.first("weight_mean").alias("weight_mean"),
+            n.cast("long").alias("n"),
+            mean.alias("weight_mean"),
             F.min(w).alias("weight_min"),
             F.max(w).alias("weight_max"),
-            F.sqrt(F.sum(f * (w - F.col("weight_mean")) ** 2) / F.first("_n")).alias("weight_sd"),
+            F.sqrt(var).alias("weight_sd"),
         )
     else:
         stats = _group_stats(
@@ -247,6 +257,8 @@ def category_shares(
     targets: DataFrame,
     by: Sequence[str],
     weight: str | None = None,
+    variables: Sequence[str] | None = None,
+    freq: str | None = None,
 ) -> DataFrame:
     """Share of each group's rows (and weight) in every target category.
 
@@ -254,15 +266,18 @@ def category_shares(
     whose value is NULL or unlisted stay in the denominator. Every target
     category appears for every group present in `df`, with share 0 if nobody
     chose it. Returns by..., rows, var_order, variable, category, target, n,
-    raw_share and weighted_share (NULL without `weight`).
+    raw_share and weighted_share (NULL without `weight`). With `freq`, each
+    input row stands for `freq` respondents (weighted cells).
     """
-    variables = [r["variable"] for r in targets.select("variable").distinct().collect()]
+    if variables is None:
+        variables = [v for v, _ in collect_targets(targets)]
+    f = F.col(freq).cast("long") if freq else F.lit(1).cast("long")
     w = F.col(weight) if weight else F.lit(1.0)
-    base = df.withColumn("_w", w)
-    totals = _group_stats(base, by, F.count(F.lit(1)).alias("rows"), F.sum("_w").alias("_wsum"))
-    stacked = stack_categories(base, variables, [*by, "_w"]).where(F.col("category").isNotNull())
+    base = df.withColumns({"_f": f, "_w": w * f.cast("double")})
+    totals = _group_stats(base, by, F.sum("_f").alias("rows"), F.sum("_w").alias("_wsum"))
+    stacked = stack_categories(base, variables, [*by, "_f", "_w"]).where(F.col("category").isNotNull())
     counts = stacked.groupBy(*by, "variable", "category").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_w").alias("_cat_w")
+        F.sum("_f").alias("n"), F.sum("_w").alias("_cat_w")
     )
     # Groups x target categories is small: both sides are aggregates.
     frame = totals.crossJoin(F.broadcast(targets.select("var_order", "variable", "category", "share")))
@@ -284,10 +299,11 @@ def category_shares(
 
 
 def calibration_table(
-    df: DataFrame, targets: DataFrame, weight: str, by: Sequence[str], tol: float = 0.005
+    df: DataFrame, targets: DataFrame, weight: str, by: Sequence[str], tol: float = 0.005,
+    variables: Sequence[str] | None = None, freq: str | None = None,
 ) -> DataFrame:
     """Raw and weighted shares against targets, the signed gap, and whether all are within `tol`."""
-    shares = category_shares(df, targets, by, weight)
+    shares = category_shares(df, targets, by, weight, variables, freq)
     gap = F.col("weighted_share") - F.col("target")
     flagged = shares.withColumn("gap", gap).withColumn("ok", F.abs(F.col("gap")) < tol)
     all_ok = flagged.groupBy(*by).agg(F.bool_and("ok").alias("all_ok"))
@@ -296,12 +312,13 @@ def calibration_table(
     )
 
 
-def composition_bias(df: DataFrame, targets: DataFrame, by: Sequence[str], threshold: float = 0.05) -> DataFrame:
+def composition_bias(df: DataFrame, targets: DataFrame, by: Sequence[str], threshold: float = 0.05,
+                     variables: Sequence[str] | None = None) -> DataFrame:
     """Unweighted shares against population shares: gap, direction and a flag over `threshold`.
 
     `rows` is the group's row count and `n` the rows in the category.
     """
-    shares = category_shares(df, targets, by, None)
+    shares = category_shares(df, targets, by, None, variables)
     gap = F.col("raw_share") - F.col("target")
     return shares.select(
         *by,

@@ -7,6 +7,8 @@ and fitted model parameters.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ from surveyspark.operators import (
     weighting,
 )
 from surveyspark.plans.study import WAVE, Study, load_margins, score_known_model
+from surveyspark.session import scratch_path
 from surveyspark.sources.tables import Tables
 
 STRESS, CONFIDENCE = "q3_financial_stress", "q4_econ_confidence"
@@ -229,18 +232,18 @@ def weight_and_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Study(spark, tables_dir)
-    return weighting.calibration_table(s.weighted, s.core_targets, "weight", WAVE)
+    return s.calibration()
 
 
 def composition_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Study(spark, tables_dir)
-    out = weighting.composition_bias(s.clean, s.full_targets, WAVE)
+    out = weighting.composition_bias(s.clean, s.full_targets, WAVE, variables=s.full_variables)
     return out.select(*WAVE, "variable", "category", "sample_share", "pop_share", "gap", "direction", "flagged")
 
 
 def source_composition_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Study(spark, tables_dir)
-    out = weighting.composition_bias(s.clean, s.full_targets, [*WAVE, "panel_source"])
+    out = weighting.composition_bias(s.clean, s.full_targets, [*WAVE, "panel_source"], variables=s.full_variables)
     return out.select(*WAVE, "panel_source", "variable", "category", F.col("rows").alias("n"), "sample_share",
                       "pop_share", "gap", "flagged")
 
@@ -251,7 +254,7 @@ def weighted_support(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return estimation.compare_estimates(Study(spark, tables_dir).weighted, OUTCOME, "weight", WAVE, BENCHMARK)
+    return Study(spark, tables_dir).weighting.compare()
 
 
 def subgroup_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,8 +300,7 @@ def income_gradient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weighted_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Study(spark, tables_dir)
-    return estimation.weighted_crosstab(s.weighted, OUTCOME, "weight", WAVE, "age", "educ", s.diagnostics)
+    return Study(spark, tables_dir).weighting.crosstab("age", "educ")
 
 
 def wave_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,7 +384,7 @@ def precision_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _calibration(s: Study) -> DataFrame:
-    table = weighting.calibration_table(s.weighted, s.core_targets, "weight", WAVE)
+    table = s.calibration()
     return quality.check_calibration(table, WAVE)
 
 
@@ -407,7 +409,7 @@ def _findings(s: Study) -> DataFrame:
 
 
 def delivery_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _findings(Study(spark, tables_dir))
+    return _findings(Study(spark, tables_dir).materialize())
 
 
 def _verdict(s: Study) -> DataFrame:
@@ -424,11 +426,11 @@ def _verdict(s: Study) -> DataFrame:
 
 
 def qa_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _verdict(Study(spark, tables_dir))
+    return _verdict(Study(spark, tables_dir).materialize())
 
 
 def survey_release(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Study(spark, tables_dir)
+    s = Study(spark, tables_dir).materialize()
     est = s.summary.select(*WAVE, "n", "deff", "eff_n", "weighted", "moe")
     verdict = _verdict(s).select(*WAVE, "status", "errors", "warnings")
     return est.join(verdict, WAVE).select(
@@ -455,17 +457,17 @@ def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_weighted_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = Study(spark, tables_dir).logistic
+    model, _ = Study(spark, tables_dir).materialize(training=True).logistic
     return modeling.coefficient_table(model, spark, FEATURES, intercept=True)
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = Study(spark, tables_dir).logistic
+    model, _ = Study(spark, tables_dir).materialize(training=True).logistic
     return modeling.odds_ratios(modeling.coefficient_table(model, spark, FEATURES))
 
 
 def logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Study(spark, tables_dir)
+    s = Study(spark, tables_dir).materialize(training=True)
     model, pre = s.logistic
     return modeling.predict_probability(model, pre, s.training, "prob_logit", standardize=True).select(
         "response_id", "prob_logit"
@@ -473,42 +475,52 @@ def logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_weighted_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = Study(spark, tables_dir).forest
+    model, _ = Study(spark, tables_dir).materialize(training=True).forest
     return modeling.forest_summary(model, spark)
 
 
 def forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = Study(spark, tables_dir).forest
+    model, _ = Study(spark, tables_dir).materialize(training=True).forest
     return modeling.importance_table(model, spark)
 
 
 def cross_validated_auc(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Five-fold AUC of both models, refitting preprocessing and models without weights per fold."""
+    """Five-fold AUC of both models, refitting preprocessing and models without weights per fold.
+
+    The folds' fits are independent Spark jobs and run concurrently, as
+    MLlib's own cross-validator does with its parallelism setting.
+    """
     s = Study(spark, tables_dir)
+    root = scratch_path(spark, "cv")
     train = modeling.training_rows(s.matrix)
     folds = modeling.stratified_folds(train, k).select("response_id", "fold")
-    data = train.join(folds, "response_id").persist()
-    scored = []
-    try:
-        for fold in range(k):
-            fit_rows = data.where(F.col("fold") != fold)
-            held = data.where(F.col("fold") == fold)
-            lr, lr_pre = modeling.fit_logistic(fit_rows)
-            rf, rf_pre = modeling.fit_forest(fit_rows)
-            for name, model, pre, std in (("logit", lr, lr_pre, True), ("forest", rf, rf_pre, False)):
-                p = modeling.predict_probability(model, pre, held, "_p", standardize=std)
-                scored.append(p.select(F.lit(name).alias("model"), F.lit(fold).alias("fold"), "label", "_p"))
-        union = scored[0]
-        for p in scored[1:]:
-            union = union.unionByName(p)
-        aucs = metrics.roc_auc(union, "label", "_p", ["model", "fold"]).select("model", "fold", "auc")
-        return spark.createDataFrame(aucs.collect(), "model string, fold int, auc double")
-    finally:
-        data.unpersist()
+    train.join(folds, "response_id").write.parquet(root)
+    data = spark.read.parquet(root)
+
+    def score_fold(fold: int) -> list[DataFrame]:
+        fit_rows = data.where(F.col("fold") != fold)
+        held = data.where(F.col("fold") == fold)
+        lr, lr_pre = modeling.fit_logistic(fit_rows)
+        rf, rf_pre = modeling.fit_forest(fit_rows)
+        return [
+            modeling.predict_probability(model, pre, held, "_p", standardize=std).select(
+                F.lit(name).alias("model"), F.lit(fold).alias("fold"), "label", "_p"
+            )
+            for name, model, pre, std in (("logit", lr, lr_pre, True), ("forest", rf, rf_pre, False))
+        ]
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        scored = [df for part in pool.map(score_fold, range(k)) for df in part]
+    union = scored[0]
+    for p in scored[1:]:
+        union = union.unionByName(p)
+    return metrics.roc_auc(union, "label", "_p", ["model", "fold"]).select(
+        "model", F.col("fold").cast("int").alias("fold"), "auc"
+    )
 
 
 def ensemble_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    preds = Study(spark, tables_dir).predictions()
+    preds = Study(spark, tables_dir).materialize(training=True).predictions()
     long = preds.select(
         "label",
         F.expr("stack(3, 'logit', prob_logit, 'forest', prob_rf, 'ensemble', prob_ensemble) AS (model, prob)"),
@@ -520,14 +532,14 @@ def ensemble_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_and_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both weighted models, scored on every training row; region x income cells from the ensemble."""
-    s = Study(spark, tables_dir)
+    s = Study(spark, tables_dir).materialize(training=True)
     preds = s.predictions().select("response_id", "prob_ensemble")
     return _cells_from(s, preds, "prob_ensemble")
 
 
 def small_area_model_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per wave and area: weighted observed and ensemble-predicted support with clamped intervals."""
-    s = Study(spark, tables_dir)
+    s = Study(spark, tables_dir).materialize(training=True)
     preds = s.predictions().select("response_id", "prob_ensemble")
     rows = s.weighted.join(preds, "response_id")
     cells = estimation.cell_estimates(rows, OUTCOME, "prob_ensemble", "weight", WAVE, ["area_id"],

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.codebook import BENCHMARK, FEATURES, OUTCOME
-from surveyspark.operators import cleaning, estimation, modeling
+from surveyspark.operators import cleaning, modeling
+from surveyspark.operators.weighting import TARGET_SCHEMA, Margins, margins_from_rows
 from surveyspark.plans.weighting import WeightedSurvey
+from surveyspark.session import scratch_path
 from surveyspark.sources.tables import Tables
 
 WAVE = ["wave_id"]
 MAX_COEFFICIENTS = 10_000
+MAX_MARGIN_ROWS = 100_000
 
 
 def load_margins(margins: DataFrame, target_set: str = "core") -> DataFrame:
@@ -68,22 +71,53 @@ class Study:
     def clean(self) -> DataFrame:
         return cleaning.ingest_responses(self.responses, self.waves)
 
+    @cached_property
+    def _margin_rows(self) -> list[tuple]:
+        """The margins table (a small fixed dimension), size-checked and read once."""
+        rows = self.tables.margins.limit(MAX_MARGIN_ROWS + 1).collect()
+        if len(rows) > MAX_MARGIN_ROWS:
+            raise ValueError("margins table too large")
+        return [tuple(r) for r in rows]
+
+    def _targets(self, target_set: str) -> DataFrame:
+        seen: dict[tuple, tuple] = {}
+        for t_set, order, variable, category, share in self._margin_rows:
+            if t_set == target_set:
+                seen.setdefault((variable, category), (order, variable, category, share))
+        return self.spark.createDataFrame(list(seen.values()), TARGET_SCHEMA)
+
     @cached_property
     def core_targets(self) -> DataFrame:
-        return load_margins(self.tables.margins, "core")
+        return self._targets("core")
 
     @cached_property
     def full_targets(self) -> DataFrame:
-        return load_margins(self.tables.margins, "full")
+        return self._targets("full")
+
+    @cached_property
+    def core_margins(self) -> Margins:
+        return margins_from_rows([r[1:] for r in self._margin_rows if r[0] == "core"])
+
+    @cached_property
+    def full_margins(self) -> Margins:
+        return margins_from_rows([r[1:] for r in self._margin_rows if r[0] == "full"])
+
+    @property
+    def core_variables(self) -> list[str]:
+        return [v for v, _ in self.core_margins]
+
+    @property
+    def full_variables(self) -> list[str]:
+        return [v for v, _ in self.full_margins]
 
     # Weights --------------------------------------------------------------------
     @cached_property
     def weighting(self) -> WeightedSurvey:
         bounds = self._approx_trim_bounds() if self.approximate_trim else None
-        return WeightedSurvey(self.clean, self.core_targets, WAVE, trim_bounds=bounds)
+        return WeightedSurvey(self.clean, self.core_margins, WAVE, trim_bounds=bounds)
 
     def _approx_trim_bounds(self) -> DataFrame:
-        exact = WeightedSurvey(self.clean, self.core_targets, WAVE)
+        exact = WeightedSurvey(self.clean, self.core_margins, WAVE)
         rows = exact.rows(["norm_weight"])
         pct = F.percentile_approx("norm_weight", [0.05, 0.95], 10_000)
         return rows.groupBy(*WAVE).agg(pct.alias("_b")).select(
@@ -105,7 +139,10 @@ class Study:
 
     # Estimates ------------------------------------------------------------------
     def weighted_support(self) -> DataFrame:
-        return estimation.weighted_proportion(self.weighted, OUTCOME, "weight", WAVE, self.diagnostics)
+        return self.weighting.support()
+
+    def calibration(self) -> DataFrame:
+        return self.weighting.calibration(self.core_targets)
 
     def known_scores(self) -> DataFrame:
         """Clean responses with the known-model score of their demographics."""
@@ -124,8 +161,25 @@ class Study:
     @cached_property
     def training(self) -> DataFrame:
         """Training rows: design-matrix rows with a label, pooled over waves, with final weights."""
-        weights = self.weighted.select("response_id", "weight")
-        return modeling.training_rows(self.matrix).join(weights, "response_id")
+        weighted = modeling.design_matrix(self.weighted, keys=("response_id", "wave_id", "weight"))
+        return modeling.training_rows(weighted)
+
+    # Materialisation ----------------------------------------------------------------
+    def materialize(self, root: str | None = None, training: bool = False) -> "Study":
+        """Write the weighted table (and optionally the training rows) to the shared checkpoint folder.
+
+        Later steps read the written tables instead of re-running cleaning and
+        raking, and a lost executor costs a re-read rather than a recompute.
+        """
+        root = root or scratch_path(self.spark, "study")
+        self.weighted.write.mode("overwrite").parquet(f"{root}/weighted")
+        weighted = self.spark.read.parquet(f"{root}/weighted")
+        self.__dict__["weighted"] = weighted
+        self.__dict__["clean"] = weighted.drop("weight")
+        if training:
+            self.training.write.mode("overwrite").parquet(f"{root}/training")
+            self.__dict__["training"] = self.spark.read.parquet(f"{root}/training")
+        return self
 
     @cached_property
     def logistic(self):

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from surveyspark.codebook import BENCHMARK, OUTCOME
 from surveyspark.functions.columns import Z95, wald_moe
+from surveyspark.operators.estimation import compare_estimates, weighted_crosstab, weighted_proportion
 from surveyspark.operators.weighting import (
+    Margins,
+    calibration_table,
     collect_targets,
     normalize_weights,
     rake_cells,
@@ -38,7 +41,7 @@ class WeightedSurvey:
     def __init__(
         self,
         clean: DataFrame,
-        targets: DataFrame,
+        targets: DataFrame | Margins,
         by: Sequence[str] = ("wave_id",),
         outcome: str = OUTCOME,
         benchmark: str = BENCHMARK,
@@ -49,11 +52,11 @@ class WeightedSurvey:
         trim_bounds: DataFrame | None = None,
     ):
         self.clean = clean
-        self.targets = targets
+        self.margins = collect_targets(targets)
         self.by = list(by)
         self.outcome = outcome
         self.benchmark = benchmark
-        self.variables = [v for v, _ in collect_targets(targets)]
+        self.variables = [v for v, _ in self.margins]
         self.lower, self.upper = lower, upper
         self.max_iter, self.tol = max_iter, tol
         self.trim_bounds = trim_bounds
@@ -63,14 +66,17 @@ class WeightedSurvey:
         """One row per group and raking cell with counts, outcome sums and every weight stage."""
         y = F.col(self.outcome)
         valid = y.isin(0, 1)
+        bench = F.col(self.benchmark)
         sums = [
             F.count_if(valid).alias("n_valid"),
-            F.sum(F.when(valid, y.cast("double"))).alias("y_sum"),
-            F.sum(F.col(self.benchmark)).alias("bench_sum"),
-            F.count(F.col(self.benchmark)).alias("bench_n"),
+            F.coalesce(F.sum(F.when(valid, y.cast("double"))), F.lit(0.0)).alias("y_sum"),
+            F.sum(bench).alias("bench_sum"),
+            F.count(bench).alias("bench_n"),
+            F.sum(F.when(valid, bench)).alias("bench_valid_sum"),
+            F.count(F.when(valid, bench)).alias("bench_valid_n"),
         ]
         cells = raking_cells(self.clean, self.by, self.variables, sums)
-        raked = rake_cells(cells, self.targets, self.by, "n", self.max_iter, self.tol)
+        raked = rake_cells(cells, self.margins, self.by, "n", self.max_iter, self.tol)
         normed = normalize_weights(raked, "raw_weight", self.by, out="norm_weight", freq="n")
         trimmed = trim_weights(
             normed, "norm_weight", self.by, self.lower, self.upper, out="weight", freq="n", bounds=self.trim_bounds
@@ -118,36 +124,51 @@ class WeightedSurvey:
         ).select(*self.by, (F.col("_pos") + 1).cast("int").alias("sweep"), "max_change")
 
     def summary(self, z: float = Z95) -> DataFrame:
-        """Per group: size, raking, trimming, design effect and the headline estimate."""
-        c = self.cells
-        w = F.col("weight")
-        per_group = c.groupBy(*self.by).agg(
+        """Per group: size, raking, trimming, design effect and the headline estimate (one aggregate)."""
+        w, n = F.col("weight"), F.col("n")
+        rows = F.sum(n)
+        mean = F.sum(w * n) / rows
+        sd = F.sqrt(F.greatest(F.sum(w * w * n) / rows - mean * mean, F.lit(0.0)))
+        per_group = self.cells.groupBy(*self.by).agg(
+            rows.cast("long").alias("n"),
             F.first("iters").cast("int").alias("iters"),
             F.first("converged").alias("converged"),
             F.first("trim_lo").alias("trim_lo"),
             F.first("trim_hi").alias("trim_hi"),
-            F.sum(F.when(F.col("trimmed"), F.col("n")).otherwise(0)).cast("long").alias("n_trimmed"),
-            (F.sum("y_sum") / F.sum("n_valid")).alias("unweighted"),
+            F.sum(F.when(F.col("trimmed"), n).otherwise(0)).cast("long").alias("n_trimmed"),
+            mean.alias("_mean"),
+            sd.alias("weight_std"),
+            F.min(w).alias("weight_min"),
+            F.max(w).alias("weight_max"),
+            F.try_divide(F.sum("y_sum"), F.sum("n_valid")).alias("unweighted"),
             F.try_divide(F.sum(w * F.col("y_sum")), F.sum(w * F.col("n_valid"))).alias("weighted"),
-            (F.sum("bench_sum") / F.sum("bench_n")).alias("true_pop"),
+            F.try_divide(F.sum("bench_sum"), F.sum("bench_n")).alias("true_pop"),
         )
-        diag = self.diagnostics()
-        out = per_group.join(diag, self.by)
-        return out.select(
-            *self.by,
-            "n",
-            "iters",
-            "converged",
-            "trim_lo",
-            "trim_hi",
-            "n_trimmed",
-            "deff",
-            "eff_n",
-            "weight_min",
-            "weight_max",
-            F.col("weight_sd").alias("weight_std"),
-            "unweighted",
-            "weighted",
-            "true_pop",
-            wald_moe(F.col("weighted"), F.col("eff_n"), z).alias("moe"),
+        deff = F.lit(1.0) + F.pow(F.col("weight_std") / F.col("_mean"), 2)
+        eff_n = F.round(F.col("n") / F.col("deff"), 1)
+        return (
+            per_group.withColumn("deff", deff)
+            .withColumn("eff_n", eff_n)
+            .select(
+                *self.by, "n", "iters", "converged", "trim_lo", "trim_hi", "n_trimmed", "deff", "eff_n",
+                "weight_min", "weight_max", "weight_std", "unweighted", "weighted", "true_pop",
+                wald_moe(F.col("weighted"), F.col("eff_n"), z).alias("moe"),
+            )
         )
+
+    def support(self, z: float = Z95) -> DataFrame:
+        """Weighted support per group from the cells: no second pass over respondents."""
+        return weighted_proportion(self.cells, "y_sum", "weight", self.by, self.diagnostics(), z, freq="n_valid")
+
+    def compare(self) -> DataFrame:
+        return compare_estimates(self.cells, "y_sum", "weight", self.by, "bench_valid_sum", freq="n_valid",
+                                 benchmark_n="bench_valid_n")
+
+    def crosstab(self, row: str, col: str, z: float = Z95) -> DataFrame:
+        """Weighted crosstab of two raking variables, from the cells."""
+        return weighted_crosstab(self.cells, "y_sum", "weight", self.by, row, col, self.diagnostics(), z,
+                                 freq="n_valid")
+
+    def calibration(self, targets: DataFrame, tol: float = 0.005) -> DataFrame:
+        """Raw and weighted shares of the raking categories against their targets, from the cells."""
+        return calibration_table(self.cells, targets, "weight", self.by, tol, self.variables, freq="n")
