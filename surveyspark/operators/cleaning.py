@@ -7,7 +7,7 @@ interview, maps labels onto the codebook and sets unknown waves aside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyspark.codebook import LABELS
@@ -41,15 +41,17 @@ def unknown_wave_rows(responses: DataFrame, waves: DataFrame) -> DataFrame:
 def latest_versions(df: DataFrame, key: str = "response_id", version: str = "received_at") -> DataFrame:
     """One row per key: the row with the latest `version`.
 
-    The maximum of a struct led by the version column decides; copies that
-    share the version are identical, and any remaining tie is broken by the
-    other columns, so the pick never depends on row order. Being an aggregate,
-    it combines map-side before the shuffle, which keeps hot keys cheap.
+    Copies that share the latest version are identical deliveries, so any of
+    them is the answer. Written as row_number() = 1, the plan gets a
+    per-partition top-1 before the shuffle (a hot key sends one row per map
+    task), and columns no later step reads are pruned from the scan.
     """
-    cols = list(df.columns)
-    rest = [c for c in cols if c not in (key, version)]
-    picked = df.groupBy(key).agg(F.max(F.struct(version, *rest)).alias("_v"))
-    return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in [version, *rest]]).select(*cols)
+    latest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
+    return (
+        df.withColumn("_version_rank", F.row_number().over(latest_first))
+        .where(F.col("_version_rank") == 1)
+        .drop("_version_rank")
+    )
 
 
 def ingest_responses(responses: DataFrame, waves: DataFrame) -> DataFrame:
@@ -93,16 +95,21 @@ def quarantined_rows(responses: DataFrame, waves: DataFrame) -> DataFrame:
 
 
 def _content_hash(df: DataFrame, exclude: tuple[str, ...]) -> tuple:
-    cols = [c for c in df.columns if c not in exclude]
-    return F.xxhash64(*cols), F.hash(*cols)
+    """Two independent hashes of a row rendered as JSON with named fields.
+
+    Naming the fields keeps a value from matching the same value in a
+    neighbouring column when NULLs differ; NaN renders as NaN.
+    """
+    text = F.to_json(F.struct(*[c for c in df.columns if c not in exclude]))
+    return F.xxhash64(text), F.hash(text)
 
 
 def duplicate_deliveries(responses: DataFrame) -> DataFrame:
     """Interviews delivered more than once: copies, versions and whether content changed.
 
     Content is compared through two independent hashes of every column but
-    received_at (NULL equals NULL and NaN equals NaN in both), so the check is
-    a fixed-width aggregate that combines map-side.
+    received_at (NULL equals NULL and NaN equals NaN), so the check is a
+    fixed-width aggregate that combines map-side.
     """
     h64, h32 = _content_hash(responses, ("received_at",))
     return (
