@@ -139,10 +139,17 @@ def subgroup_estimates(
 
 
 def level_estimates(
-    df: DataFrame, y: str, weight: str, by: Sequence[str], level: F.Column, name: str, deff: DataFrame, z: float = Z95
+    df: DataFrame, y: str, weight: str, by: Sequence[str], level: F.Column, name: str, deff: DataFrame, z: float = Z95,
+    keep_null: bool = False,
 ) -> DataFrame:
-    """As subgroup_estimates for a single level expression (NULL levels left out)."""
-    rows = df.where(valid_outcome(y)).withColumn(name, level).where(F.col(name).isNotNull())
+    """As subgroup_estimates for a single level expression.
+
+    NULL levels are left out unless `keep_null`, in which case they form a
+    level of their own, so the levels' n add up to the group's valid rows.
+    """
+    rows = df.where(valid_outcome(y)).withColumn(name, level)
+    if not keep_null:
+        rows = rows.where(F.col(name).isNotNull())
     sums = rows.groupBy(*by, name).agg(*_weighted_sums(weight, y))
     out = sums.join(F.broadcast(deff.select(*by, "deff")), list(by))
     p = _p()

@@ -272,7 +272,7 @@ def support_by_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def area_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Study(spark, tables_dir)
     return estimation.level_estimates(s.weighted, OUTCOME, "weight", WAVE, F.col("area_id"), "area_id",
-                                      s.diagnostics)
+                                      s.diagnostics, keep_null=True)
 
 
 def frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,7 +392,7 @@ def calibration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _calibration(Study(spark, tables_dir))
 
 
-def _findings(s: Study) -> DataFrame:
+def delivery_findings(s: Study) -> DataFrame:
     parts = [
         quality.check_missing(s.clean, CORE_COLUMNS, WAVE),
         quality.check_ranges(s.clean, SCALES, WAVE),
@@ -409,36 +409,47 @@ def _findings(s: Study) -> DataFrame:
 
 
 def delivery_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _findings(Study(spark, tables_dir).materialize())
+    return delivery_findings(Study(spark, tables_dir).materialize())
 
 
-def _verdict(s: Study) -> DataFrame:
+def _headline(s: Study) -> DataFrame:
     r = association.pearson(_stress_support(s.clean), "_stress", "_support", WAVE).select(
         *WAVE, F.round("r", 4).alias("stress_support_r")
     )
-    headline = (
+    return (
         s.summary.select(*WAVE, "n", F.round("deff", 4).alias("deff"), "eff_n", F.round("moe", 4).alias("moe"))
         .join(s.waves.select(*WAVE, "target_moe"), WAVE)
         .join(r, WAVE, "left")
         .select(*WAVE, "n", "deff", "eff_n", "moe", "target_moe", "stress_support_r")
     )
-    return quality.qa_verdict(_findings(s), headline, WAVE)
+
+
+def _verdict_from(s: Study, findings: DataFrame) -> DataFrame:
+    return quality.qa_verdict(findings, _headline(s), WAVE)
+
+
+def _verdict(s: Study) -> DataFrame:
+    return _verdict_from(s, delivery_findings(s))
 
 
 def qa_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _verdict(Study(spark, tables_dir).materialize())
 
 
-def survey_release(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Study(spark, tables_dir).materialize()
+def release_rows(s: Study, verdict: DataFrame) -> DataFrame:
+    """One row per wave: headline estimate, QA verdict, and whether it is released."""
     est = s.summary.select(*WAVE, "n", "deff", "eff_n", "weighted", "moe")
-    verdict = _verdict(s).select(*WAVE, "status", "errors", "warnings")
-    return est.join(verdict, WAVE).select(
+    return est.join(verdict.select(*WAVE, "status", "errors", "warnings"), WAVE).select(
         *WAVE, "n", "deff", "eff_n", "weighted", "moe", "status", "errors", "warnings",
         (F.col("status") == "PASS").alias("released"),
     )
 
 
+def survey_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Study(spark, tables_dir).materialize()
+    return release_rows(s, _verdict(s))
+
+
 # Modelling ---------------------------------------------------------------------------------
 def median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.feature_medians(modeling.training_rows(Study(spark, tables_dir).matrix))
