@@ -206,6 +206,8 @@ def fit_forest(
         featureSubsetStrategy=k,
         bootstrap=True,
         seed=seed,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     return _fit_cached(rf, data), pre
 

@@ -235,6 +235,16 @@ def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.calibration()
 
 
+def trimmed_margin_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wave and core category: the gap to the population share after raking and after trimming.
+
+    Trimming caps extreme weights at the cost of margin accuracy; added_error
+    shows how much each category pays.
+    """
+    s = Study(spark, tables_dir)
+    return s.weighting.trimming_cost(s.core_targets)
+
+
 def composition_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Study(spark, tables_dir)
     out = weighting.composition_bias(s.clean, s.full_targets, WAVE, variables=s.full_variables)

@@ -169,6 +169,25 @@ class WeightedSurvey:
         return weighted_crosstab(self.cells, "y_sum", "weight", self.by, row, col, self.diagnostics(), z,
                                  freq="n_valid")
 
-    def calibration(self, targets: DataFrame, tol: float = 0.005) -> DataFrame:
-        """Raw and weighted shares of the raking categories against their targets, from the cells."""
-        return calibration_table(self.cells, targets, "weight", self.by, tol, self.variables, freq="n")
+    def calibration(self, targets: DataFrame, tol: float = 0.005, weight: str = "weight") -> DataFrame:
+        """Raw and weighted shares of the raking categories against their targets, from the cells.
+
+        `weight` picks the stage: raw_weight, norm_weight or the final weight.
+        """
+        return calibration_table(self.cells, targets, weight, self.by, tol, self.variables, freq="n")
+
+    def trimming_cost(self, targets: DataFrame) -> DataFrame:
+        """Per group and target category: the gap to target before and after trimming."""
+        before = self.calibration(targets, weight="norm_weight").select(
+            *self.by, "variable", "category", "target", F.col("gap").alias("gap_raked")
+        )
+        after = self.calibration(targets).select(*self.by, "variable", "category", F.col("gap").alias("gap_trimmed"))
+        return before.join(after, [*self.by, "variable", "category"]).select(
+            *self.by,
+            "variable",
+            "category",
+            "target",
+            "gap_raked",
+            "gap_trimmed",
+            (F.abs("gap_trimmed") - F.abs("gap_raked")).alias("added_error"),
+        )

@@ -239,3 +239,15 @@ def test_results_ignore_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     frames_equal(a, b, digits=9)
+
+
+def test_trimmed_margin_gaps(spark, sf001, expected):
+    rows, _ = expected
+    got = jobs.trimmed_margin_gaps(spark, sf001).toPandas()
+    one = got[(got["variable"] == "age") & (got["category"] == "65+")].set_index("wave_id").sort_index()
+    g = rows.assign(hit_raked=(rows["age"] == "65+") * rows["norm_weight"],
+                    hit_trim=(rows["age"] == "65+") * rows["weight"]).groupby("wave_id")
+    raked = g["hit_raked"].sum() / g["norm_weight"].sum() - one["target"]
+    trimmed = g["hit_trim"].sum() / g["weight"].sum() - one["target"]
+    assert np.allclose(one["gap_raked"], raked) and np.allclose(one["gap_trimmed"], trimmed)
+    assert np.allclose(got["added_error"], got["gap_trimmed"].abs() - got["gap_raked"].abs())
