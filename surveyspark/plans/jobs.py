@@ -143,7 +143,7 @@ def area_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = Study(spark, tables_dir).clean
+    clean = Study(spark, tables_dir).clean.where(F.col("area_id").isNotNull())
     return clean.groupBy("wave_id", "area_id").agg(
         F.approx_count_distinct("unit_id", 0.01).cast("long").alias("units")
     )

@@ -397,7 +397,8 @@ FROM matrix WHERE label IS NOT NULL
 )
 
 APPROX_DISTINCT_UNITS_SQL = _with_clean("""
-SELECT wave_id, area_id, CAST(count(DISTINCT unit_id) AS BIGINT) AS units FROM clean GROUP BY wave_id, area_id
+SELECT wave_id, area_id, CAST(count(DISTINCT unit_id) AS BIGINT) AS units FROM clean
+WHERE area_id IS NOT NULL GROUP BY wave_id, area_id
 """)
 
 
