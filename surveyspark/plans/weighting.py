@@ -76,7 +76,9 @@ class WeightedSurvey:
             F.count(F.when(valid, bench)).alias("bench_valid_n"),
         ]
         cells = raking_cells(self.clean, self.by, self.variables, sums)
-        raked = rake_cells(cells, self.margins, self.by, "n", self.max_iter, self.tol)
+        # The raked cells feed several aggregates below; keep them so the
+        # fitting stage runs once.
+        raked = rake_cells(cells, self.margins, self.by, "n", self.max_iter, self.tol).persist()
         normed = normalize_weights(raked, "raw_weight", self.by, out="norm_weight", freq="n")
         trimmed = trim_weights(
             normed, "norm_weight", self.by, self.lower, self.upper, out="weight", freq="n", bounds=self.trim_bounds
