@@ -223,6 +223,14 @@ def predict_probability(model, pre: Preprocessing, df: DataFrame, out: str, feat
     return scored.select(*keep, vector_to_array("probability")[1].alias(out))
 
 
+def ensemble(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
+    """Equal-weight mean of several model probabilities."""
+    total = F.lit(0.0)
+    for c in columns:
+        total = total + F.col(c)
+    return df.withColumn(out, total / F.lit(float(len(columns))))
+
+
 def coefficient_table(model: LogisticRegressionModel, spark: SparkSession, features: Sequence[str] = FEATURES,
                       intercept: bool = False) -> DataFrame:
     """Feature and coefficient per model term (per standard deviation of the feature)."""
@@ -247,8 +255,8 @@ def odds_ratios(coefs: DataFrame) -> DataFrame:
 
 
 def importance_table(model: RandomForestClassificationModel, spark: SparkSession,
-                     features: Sequence[str] = FEATURES) -> DataFrame:
-    """Impurity importances (summing to 1), ranked descending, ties by feature."""
+                     features: Sequence[str] = FEATURES, top: int | None = None) -> DataFrame:
+    """Impurity importances (summing to 1), ranked descending, ties by feature; optionally the top few."""
     from pyspark.sql import Window
 
     values = model.featureImportances.toArray()
@@ -256,7 +264,8 @@ def importance_table(model: RandomForestClassificationModel, spark: SparkSession
     rows = [(f, float(v) / total) for f, v in zip(features, values)]
     df = spark.createDataFrame(rows, "feature string, importance double")
     ranking = Window.orderBy(F.desc("importance"), F.col("feature"))
-    return df.withColumn("rank", F.row_number().over(ranking).cast("int"))
+    ranked = df.withColumn("rank", F.row_number().over(ranking).cast("int"))
+    return ranked.where(F.col("rank") <= top) if top else ranked
 
 
 def stratified_folds(train: DataFrame, k: int = 5, key: str = "response_id", salt: str = "fold") -> DataFrame:

@@ -196,9 +196,7 @@ class Study:
         base = self.training.select("response_id", "wave_id", "label", "weight", *FEATURES)
         a = modeling.predict_probability(lr, lr_pre, base, "prob_logit", standardize=True)
         b = modeling.predict_probability(rf, rf_pre, base, "prob_rf").select("response_id", "prob_rf")
-        return a.join(b, "response_id").withColumn(
-            "prob_ensemble", (F.col("prob_logit") + F.col("prob_rf")) / F.lit(2.0)
-        )
+        return modeling.ensemble(a.join(b, "response_id"), ["prob_logit", "prob_rf"], "prob_ensemble")
 
 
 __all__ = ["Study", "load_margins", "score_known_model", "WAVE", "OUTCOME", "BENCHMARK"]
