@@ -434,12 +434,12 @@ def _headline(s: Study) -> DataFrame:
     )
 
 
-def _verdict_from(s: Study, findings: DataFrame) -> DataFrame:
+def verdict_from_findings(s: Study, findings: DataFrame) -> DataFrame:
     return quality.qa_verdict(findings, _headline(s), WAVE)
 
 
 def _verdict(s: Study) -> DataFrame:
-    return _verdict_from(s, delivery_findings(s))
+    return verdict_from_findings(s, delivery_findings(s))
 
 
 def qa_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
