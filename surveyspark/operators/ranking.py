@@ -2,7 +2,8 @@
 
 A window partitioned only by a wave (or by a 0/1 label) puts a whole group,
 possibly a third of the table, on one task. Here rows are range-partitioned on
-the full sort key (group first), so a large group spreads over many blocks.
+the full sort key (group first), so a large group spreads over many blocks,
+and the tagged blocks are checkpointed so every later step sees the same ones.
 Each block is numbered or summed locally by a window partitioned by
 (group, block) - balanced by construction - and block totals, a table of at
 most (blocks + groups) rows, are accumulated into offsets per group.
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surveyspark.session import checkpoint_root
+
 
 def _blocks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
@@ -25,9 +28,17 @@ def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
 
 
 def _ranged(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], blocks: int | None) -> DataFrame:
+    """Rows range-partitioned on (group, order) and tagged with their block.
+
+    The blocks are written once to the checkpoint folder: range bounds come
+    from sampling, and two evaluations of an input whose row order varies
+    (anything after a shuffle) could otherwise place a row in different
+    blocks for the local numbering and for the block totals.
+    """
+    checkpoint_root(df.sparkSession)
     n = blocks or _blocks(df.sparkSession)
     keys = [*[F.col(b) for b in by], *_sort_cols(order)]
-    return df.repartitionByRange(n, *keys).withColumn("_block", F.spark_partition_id())
+    return df.repartitionByRange(n, *keys).withColumn("_block", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _offsets(ranged_totals: DataFrame, by: Sequence[str], value_cols: Sequence[str]) -> DataFrame:

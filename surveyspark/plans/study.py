@@ -7,6 +7,7 @@ Nothing is computed until a job asks for a table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,8 +190,18 @@ class Study:
     def forest(self):
         return modeling.fit_forest(self.training, FEATURES, weight="weight")
 
+    def fit_models(self) -> None:
+        """Fit the weighted logistic model and the forest concurrently (independent Spark jobs)."""
+        missing = [name for name in ("logistic", "forest") if name not in self.__dict__]
+        if not missing:
+            return
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            fitted = dict(zip(missing, pool.map(lambda name: getattr(self, name), missing)))
+        self.__dict__.update(fitted)
+
     def predictions(self) -> DataFrame:
         """Training rows scored by both weighted models and their equal-weight ensemble."""
+        self.fit_models()
         lr, lr_pre = self.logistic
         rf, rf_pre = self.forest
         base = self.training.select("response_id", "wave_id", "label", "weight", *FEATURES)

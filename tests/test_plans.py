@@ -18,14 +18,17 @@ def test_no_row_level_python(spark, sf001, name):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(jobs.assign_respondent_codes(spark, sf001))
+    from surveyspark.plans.study import Study
+
+    plan = _plan(Study(spark, sf001).clean.select("response_id", "wave_id", "completed_at"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "responses" in line][0]
     assert "comment" not in scan and "income" not in scan
 
 
 def test_group_windows_are_split_into_blocks(spark, sf001):
     plan = _plan(jobs.assign_respondent_codes(spark, sf001))
-    assert "rangepartitioning" in plan
+    # Blocks come from a range-partitioned, checkpointed copy of the rows.
+    assert "Scan ExistingRDD" in plan and "_block" in plan
     windows = [line for line in plan.splitlines() if "Window [row_number()" in line and "completed_at" in line]
     assert windows and all("_block" in w for w in windows)
 
