@@ -157,3 +157,24 @@ def test_each_check_is_part_of_delivery_qa(spark, sf001, name):
     part = getattr(jobs, name)(spark, sf001).toPandas()
     assert len(part) > 0
     assert list(part.columns) == ["wave_id", *quality.FINDING_COLUMNS]
+
+
+def _pandas_auc(y, s):
+    ranks = pd.Series(s).rank(method="average").to_numpy()
+    pos = np.asarray(y) == 1
+    n_pos, n_neg = pos.sum(), (~pos).sum()
+    return (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+
+
+def test_auc_after_a_shuffle_is_exact_and_repeatable(spark, sf001):
+    clean = jobs.ingest_responses(spark, sf001)
+    shuffled = clean.repartition(7, "response_id").join(
+        clean.select("response_id").repartition(5), "response_id"
+    )
+    first = metrics.roc_auc(shuffled, "q1_support_binary", "support_prob", ["wave_id"]).toPandas()
+    second = metrics.roc_auc(shuffled, "q1_support_binary", "support_prob", ["wave_id"]).toPandas()
+    rows = clean.where("q1_support_binary IN (0, 1) AND support_prob IS NOT NULL").toPandas()
+    for wave, g in rows.groupby("wave_id"):
+        want = _pandas_auc(g["q1_support_binary"], g["support_prob"])
+        for got in (first, second):
+            assert np.isclose(got.loc[got["wave_id"] == wave, "auc"].iloc[0], want)
