@@ -94,10 +94,6 @@ def test_respondent_codes_run_without_gaps(spark, sf001):
         assert sorted(g["row_number"]) == list(range(len(g)))
 
 
-def _finding_rows(spark, rows, schema):
-    return spark.createDataFrame(rows, schema)
-
-
 def test_missingness_thresholds(spark):
     # Twenty rows: one missing (exactly 5%) in a, three missing (exactly 15%) in b.
     rows = [(1, None if i < 1 else 1, None if i < 3 else 1) for i in range(20)]
