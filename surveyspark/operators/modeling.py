@@ -87,6 +87,7 @@ class Preprocessing:
     medians: dict[str, float]
     means: dict[str, float] | None = None
     scales: dict[str, float] | None = None
+    weight_total: float | None = None
 
     def impute(self, df: DataFrame) -> DataFrame:
         return df.withColumns({f: F.coalesce(F.col(f), F.lit(m)) for f, m in self.medians.items()})
@@ -105,21 +106,27 @@ class Preprocessing:
 
 
 def fit_preprocessing(train: DataFrame, features: Sequence[str] = FEATURES, scale: bool = True,
-                      accuracy: int | None = None) -> Preprocessing:
+                      accuracy: int | None = None, weight: str | None = None) -> Preprocessing:
     """Medians from the training rows; with `scale`, means and population deviations after imputation.
 
-    Only one row of statistics per step is brought to the driver.
+    The scaling pass also totals `weight` (1 per row without it), which the
+    penalty of the weighted fit needs. Only one row of statistics per step is
+    brought to the driver.
     """
     med_row = feature_medians(train, features, accuracy).collect()
     medians = {r["feature"]: r["median"] if r["median"] is not None else 0.0 for r in med_row}
     pre = Preprocessing(medians)
     if scale:
         imputed = pre.impute(train)
+        w = F.col(weight).cast("double") if weight else F.lit(1.0)
         row = imputed.agg(
-            *[F.avg(f).alias(f"a_{f}") for f in features], *[F.stddev_pop(f).alias(f"s_{f}") for f in features]
+            *[F.avg(f).alias(f"a_{f}") for f in features],
+            *[F.stddev_pop(f).alias(f"s_{f}") for f in features],
+            F.sum(w).alias("_weight_total"),
         ).first()
         pre.means = {f: float(row[f"a_{f}"]) for f in features}
         pre.scales = {f: (float(row[f"s_{f}"]) if row[f"s_{f}"] else 1.0) or 1.0 for f in features}
+        pre.weight_total = float(row["_weight_total"])
     return pre
 
 
@@ -151,10 +158,10 @@ def fit_logistic(
     Minimises 0.5*||beta||^2 + C * sum(w * logloss) with an unpenalised
     intercept. MLlib scales its loss by 1/sum(w), so regParam = 1/(C*sum(w)).
     """
-    pre = fit_preprocessing(train, features, scale=True)
+    pre = fit_preprocessing(train, features, scale=True, weight=weight)
     prepared = pre.standardize(pre.impute(train))
     w = F.col(weight) if weight else F.lit(1.0)
-    total = prepared.agg(F.sum(w)).first()[0]
+    total = pre.weight_total
     data = _assemble(prepared.withColumn("_w", w.cast("double")), features)
     lr = LogisticRegression(
         featuresCol="features",
