@@ -56,8 +56,11 @@ def _ipf(
     margins: list[tuple[str, list[tuple[str, float]]]],
     max_iter: int,
     tol: float,
-) -> tuple[np.ndarray, int, bool, list[float]]:
-    """Iterative proportional fitting over cells with `counts` rows each."""
+) -> tuple[np.ndarray, int, bool, list[float], list[dict]]:
+    """Iterative proportional fitting over cells with `counts` rows each.
+
+    Also returns the multiplier each category received in the last sweep.
+    """
     total = counts.sum()
     w = np.ones(len(counts))
     steps = []
@@ -66,21 +69,36 @@ def _ipf(
         for cat, share in cats:
             mask = column == cat
             if mask.any():
-                steps.append((mask, share * total))
+                steps.append((var, cat, mask, share * total))
     trace: list[float] = []
+    last: list[dict] = []
     converged = False
     for _ in range(max_iter):
         before = w.copy()
-        for mask, target in steps:
+        last = []
+        for var, cat, mask, target in steps:
             current = float(np.dot(w[mask], counts[mask]))
             if current > 0:
-                w[mask] *= target / current
+                factor = target / current
+                w[mask] *= factor
+                last.append({"variable": var, "category": cat, "multiplier": factor})
         change = float(np.max(np.abs(w - before))) if len(w) else 0.0
         trace.append(change)
         if change < tol:
             converged = True
             break
-    return w, len(trace), converged, trace
+    return w, len(trace), converged, trace, last
+
+
+LAST_STEP_TYPE = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("variable", T.StringType()),
+            T.StructField("category", T.StringType()),
+            T.StructField("multiplier", T.DoubleType()),
+        ]
+    )
+)
 
 
 def rake_cells(
@@ -101,7 +119,8 @@ def rake_cells(
     Raking stops after the first sweep whose largest weight change is below
     `tol`, or after `max_iter` sweeps.
 
-    Adds raw_weight, iters, converged and trace (largest change per sweep).
+    Adds raw_weight, iters, converged, trace (largest change per sweep) and
+    last_step (each category's multiplier in the final sweep).
     """
     margins = collect_targets(targets)
     variables = [v for v, _ in margins]
@@ -115,18 +134,20 @@ def rake_cells(
             T.StructField("iters", T.IntegerType()),
             T.StructField("converged", T.BooleanType()),
             T.StructField("trace", T.ArrayType(T.DoubleType())),
+            T.StructField("last_step", LAST_STEP_TYPE),
         ]
     )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         counts = pdf[count].to_numpy(dtype=float)
         levels = {v: pdf[v].to_numpy(dtype=object) for v in variables}
-        w, iters, converged, trace = _ipf(counts, levels, margins, max_iter, tol)
+        w, iters, converged, trace, last = _ipf(counts, levels, margins, max_iter, tol)
         out = pdf.copy()
         out["raw_weight"] = w
         out["iters"] = iters
         out["converged"] = converged
         out["trace"] = [trace] * len(out)
+        out["last_step"] = [last] * len(out)
         return out
 
     return cells.groupBy(*by).applyInPandas(fit, schema)

@@ -197,6 +197,16 @@ def raking_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Study(spark, tables_dir).weighting.trace()
 
 
+def raking_convergence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wave: raking sweeps, convergence, the last change, and the category still moving most.
+
+    A wave that does not converge usually has a margin the sample cannot meet
+    (for example, a category with few respondents); the category whose last
+    multiplier is furthest from 1 points at it.
+    """
+    return Study(spark, tables_dir).weighting.convergence()
+
+
 def normalize_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = Study(spark, tables_dir).weighting.rows(["norm_weight"])
     return rows.select("response_id", "wave_id", F.col("norm_weight").alias("weight"))

@@ -119,6 +119,27 @@ class WeightedSurvey:
             F.first("trace").alias("trace"),
         )
 
+    def convergence(self) -> DataFrame:
+        """Per group: sweeps, whether raking converged, the last sweep's largest weight change,
+        and the category whose multiplier was furthest from 1 in that sweep."""
+        per_group = self.cells.groupBy(*self.by).agg(
+            F.first("iters").cast("int").alias("iters"),
+            F.first("converged").alias("converged"),
+            F.first("trace").alias("_trace"),
+            F.first("last_step").alias("_last"),
+        )
+        step = F.explode_outer("_last").alias("_step")
+        exploded = per_group.select(*self.by, "iters", "converged", "_trace", step)
+        distance = F.abs(F.log(F.col("_step.multiplier")))
+        return exploded.groupBy(*self.by).agg(
+            F.first("iters").alias("iters"),
+            F.first("converged").alias("converged"),
+            F.element_at(F.first("_trace"), -1).alias("last_change"),
+            F.max_by(F.col("_step.variable"), distance).alias("moving_variable"),
+            F.max_by(F.col("_step.category"), distance).alias("moving_category"),
+            F.max_by(F.col("_step.multiplier"), distance).alias("moving_multiplier"),
+        )
+
     def trace(self) -> DataFrame:
         """Largest weight change per group and sweep."""
         return self.raking_summary().select(

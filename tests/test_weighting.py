@@ -251,3 +251,12 @@ def test_trimmed_margin_gaps(spark, sf001, expected):
     trimmed = g["hit_trim"].sum() / g["weight"].sum() - one["target"]
     assert np.allclose(one["gap_raked"], raked) and np.allclose(one["gap_trimmed"], trimmed)
     assert np.allclose(got["added_error"], got["gap_trimmed"].abs() - got["gap_raked"].abs())
+
+
+def test_raking_convergence_report(spark, sf001, expected):
+    _, summary = expected
+    got = jobs.raking_convergence_report(spark, sf001).toPandas().set_index("wave_id").sort_index()
+    want = summary.set_index("wave_id").sort_index()
+    assert (got["iters"] == want["iters"]).all() and (got["converged"] == want["converged"]).all()
+    assert np.allclose(got["last_change"], [t[-1] for t in want["trace"]], atol=1e-12)
+    assert (got.loc[got["converged"], "moving_multiplier"].sub(1).abs() < 1e-6).all()
