@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +27,12 @@ LEVELS = 3  # levels a text descends between two looks at node sizes
 MAX_LEVELS = 9
 NODE_ROWS = 128  # nodes up to this size are compared exhaustively
 BLOCK_ROWS = 200  # texts of one group of candidates whose full sets are compared in one task
-BLOCK_CHARS = 16_000_000
+BLOCK_BYTES = 16_000_000
 HUBS = 32
 
-_SUMMARY = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, tokens binary"
+FILTER_BITS = 1 << 26
+
+_SUMMARY = "id bigint, bytes bigint, n_shingles bigint, set_a bigint, set_b bigint, tokens binary"
 
 
 def near_duplicates(
@@ -55,9 +58,12 @@ def near_duplicates(
         "equal-sets",
     )
     distinct = summaries.join(members.where("id = first and n_shingles > 0").select("id"), "id", "left_semi")
-    distinct = save_table(distinct.select("id", "tokens"), "distinct-sets")
+    distinct = save_table(distinct.select("id", "bytes", "tokens"), "distinct-sets")
     candidates = connected_components(_candidate_links(distinct, percent / 100))
-    linked = connected_components(_exact_links(texts, candidates, words, percent))
+    roots = candidates.select(F.col("component").alias("id"), F.col("component").alias("grp")).distinct()
+    grouped = candidates.select("id", F.col("component").alias("grp")).unionAll(roots)
+    grouped = grouped.join(distinct.select("id", "bytes"), "id")
+    linked = connected_components(_exact_links(texts, grouped, words, percent))
     linked = linked.select(F.col("id").alias("first"), "component")
     component = F.coalesce("component", "first")
     return members.join(linked, "first", "left").select(
@@ -83,6 +89,7 @@ def _summaries(texts: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"),
+                        pc.cast(pc.fill_null(pc.binary_length(part.column("text")), 0), pa.int64()),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                         pa.array(
@@ -90,7 +97,7 @@ def _summaries(texts: DataFrame, words: int) -> DataFrame:
                         ),
                         pa.array(tokens, pa.binary()),
                     ],
-                    names=["id", "n_shingles", "set_a", "set_b", "tokens"],
+                    names=["id", "bytes", "n_shingles", "set_a", "set_b", "tokens"],
                 )
 
     return texts.mapInArrow(summarise, _SUMMARY)
@@ -224,30 +231,28 @@ def _smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 # Exact links on full sets -------------------------------------------------------------
 
 
-def _exact_links(texts: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
+def _exact_links(texts: DataFrame, grouped: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (id, id) confirmed on full sets, enough to join all texts that links connect.
 
     A group of candidates is cut into blocks of bounded size. Every block is compared
     within itself and with some hubs, texts drawn from the whole group. What is then
     still apart from the largest part of its group is compared with every block, so no
-    link between two parts is missed.
+    link between two parts is missed. Places are dealt out before the texts are read.
     """
-    roots = candidates.select(F.col("component").alias("id"), F.col("component").alias("grp")).distinct()
-    grouped = candidates.select("id", F.col("component").alias("grp")).unionAll(roots)
-    rows = save_table(texts.join(grouped, "id").withColumn("chars", F.length("text")), "candidate-texts")
-    sizes = rows.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.sum("chars").alias("chars")).select(
+    sizes = grouped.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")).select(
         "grp",
-        F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("chars") / BLOCK_CHARS)).cast("int").alias("blocks"),
+        F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks"),
     )
-    rows = rows.join(sizes, "grp").withColumn("draw", F.xxhash64("id"))
-    rows = rows.withColumn("block", F.pmod("draw", "blocks").cast("int"))
+    rows = grouped.join(sizes, "grp").withColumn("draw", F.xxhash64("id"))
+    rows = save_table(rows.withColumn("block", F.pmod("draw", "blocks").cast("int")), "candidate-groups")
     single, split = rows.where("blocks = 1"), rows.where("blocks > 1")
-    links = save_table(_compare_blocks(single.withColumn("chunk", F.lit(0)), words, percent), "exact-links")
-    if sizes.where("blocks > 1").isEmpty():
+    single = single.withColumn("chunk", F.lit(0))
+    links = save_table(_compare_blocks(texts, single, words, percent), "exact-links")
+    if split.isEmpty():
         return links
 
     hub = F.pmod(F.xxhash64("draw"), F.col("blocks") * BLOCK_ROWS) < HUBS
-    first = save_table(_compare_blocks(_with_hubs(split, split.where(hub)), words, percent), "exact-links")
+    first = save_table(_compare_blocks(texts, _with_hubs(split, split.where(hub)), words, percent), "exact-links")
     parts = split.select("grp", "id").join(connected_components(first), "id", "left")
     parts = parts.select("grp", "id", F.coalesce("component", "id").alias("part"))
     counts = parts.groupBy("grp", "part").agg(F.count(F.lit(1)).alias("n"))
@@ -256,16 +261,17 @@ def _exact_links(texts: DataFrame, candidates: DataFrame, words: int, percent: i
     links = links.unionAll(first)
     if apart.isEmpty():
         return links
-    again = _compare_blocks(_with_hubs(split, split.join(apart, "id", "left_semi")), words, percent)
+    hubs = split.join(apart, "id", "left_semi")
+    again = _compare_blocks(texts, _with_hubs(split, hubs), words, percent)
     return links.unionAll(save_table(again, "exact-links"))
 
 
 def _with_hubs(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     """Every block of a group beside every chunk of the group's hubs; each such pair has a bounded size."""
     chunks = hubs.groupBy("grp").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("chunks")
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("chunks")
     )
-    columns = ["grp", "block", "chunk", "id", "text"]
+    columns = ["grp", "block", "chunk", "id"]
     up_to = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     blocks = rows.join(chunks, "grp", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     blocks = blocks.withColumn("chunk", up_to("chunks")).select(columns)
@@ -274,7 +280,23 @@ def _with_hubs(rows: DataFrame, hubs: DataFrame) -> DataFrame:
     return blocks.unionAll(hubs)
 
 
-def _compare_blocks(rows: DataFrame, words: int, percent: int) -> DataFrame:
+def _possibly_in(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """`texts` without most rows whose id is not in `ids`, so that they need not be shuffled.
+
+    `ids` become a bitmap of `FILTER_BITS` hashed places, 8 MB whatever their number; the
+    join that follows is exact.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1
+    marked = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bitmaps = marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
+    bit = F.bitmap_bit_position(place).cast("int")
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = texts.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), "bucket")
+    is_set = F.floor(byte / F.pow(F.lit(2), F.pmod(bit, F.lit(8)))).cast("int") % 2 == 1
+    return found.where(is_set).select(texts.columns)
+
+
+def _compare_blocks(texts: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table.column("id").to_numpy(), return_index=True)
         sets = shingle_sets(table.column("text").take(pa.array(first)), words)
@@ -284,6 +306,7 @@ def _compare_blocks(rows: DataFrame, words: int, percent: int) -> DataFrame:
         root = _smallest_reachable(linked & (sizes > 0) & (sizes > 0)[:, None], ids)
         return pa.table({"id": ids[root != ids], "root": root[root != ids]})
 
+    rows = _possibly_in(texts, places).join(places.select("grp", "block", "chunk", "id"), "id")
     grouped = rows.select("grp", "block", "chunk", "id", "text").groupBy("grp", "block", "chunk")
     return grouped.applyInArrow(compare, "id bigint, root bigint")
 
