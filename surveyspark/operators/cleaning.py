@@ -94,13 +94,18 @@ def quarantined_rows(responses: DataFrame, waves: DataFrame) -> DataFrame:
     return unknown_wave_rows(responses, waves).withColumn("reason", F.lit(QUARANTINE_REASON))
 
 
+def row_json(columns: list[str]) -> F.Column:
+    """A row as JSON with named fields and timestamps to the microsecond."""
+    return F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+
+
 def _content_hash(df: DataFrame, exclude: tuple[str, ...]) -> tuple:
     """Two independent hashes of a row rendered as JSON with named fields.
 
     Naming the fields keeps a value from matching the same value in a
     neighbouring column when NULLs differ; NaN renders as NaN.
     """
-    text = F.to_json(F.struct(*[c for c in df.columns if c not in exclude]))
+    text = row_json([c for c in df.columns if c not in exclude])
     return F.xxhash64(text), F.hash(text)
 
 

@@ -61,7 +61,7 @@ def weighted_proportion(
     over all its rows (rounded, as reported).
     """
     sums = _valid_rows(df, y, freq).groupBy(*by).agg(*_weighted_sums(weight, y, freq))
-    out = sums.join(F.broadcast(eff_n.select(*by, "eff_n")), list(by), "right")
+    out = sums.join(eff_n.select(*by, "eff_n"), list(by), "right")
     p = _p()
     se = F.sqrt(F.try_divide(p * (F.lit(1.0) - p), F.col("eff_n")))
     return out.select(
@@ -86,14 +86,14 @@ def compare_estimates(df: DataFrame, y: str, weight: str, by: Sequence[str], ben
     yc, w = F.col(y).cast("double"), F.col(weight)
     if freq:
         aggs = [
-            (F.sum(yc) / F.sum(freq)).alias("unweighted"),
-            (F.sum(w * yc) / F.sum(w * F.col(freq))).alias("weighted"),
+            F.try_divide(F.sum(yc), F.sum(freq)).alias("unweighted"),
+            F.try_divide(F.sum(w * yc), F.sum(w * F.col(freq))).alias("weighted"),
             F.try_divide(F.sum(benchmark), F.sum(benchmark_n)).alias("benchmark"),
         ]
     else:
         aggs = [
             F.avg(yc).alias("unweighted"),
-            (F.sum(w * yc) / F.sum(w)).alias("weighted"),
+            F.try_divide(F.sum(w * yc), F.sum(w)).alias("weighted"),
             F.avg(benchmark).alias("benchmark"),
         ]
     sums = _valid_rows(df, y, freq).groupBy(*by).agg(*aggs)
@@ -126,7 +126,7 @@ def subgroup_estimates(
     rows = df.where(valid_outcome(y)).select(*by, *variables, weight, y)
     stacked = stack_categories(rows, variables, [*by, weight, y]).where(F.col("category").isNotNull())
     sums = stacked.groupBy(*by, "variable", "category").agg(*_weighted_sums(weight, y))
-    out = sums.join(F.broadcast(deff.select(*by, "deff")), list(by))
+    out = sums.join(deff.select(*by, "deff"), list(by))
     p = _p()
     return out.select(
         *by,
@@ -151,7 +151,7 @@ def level_estimates(
     if not keep_null:
         rows = rows.where(F.col(name).isNotNull())
     sums = rows.groupBy(*by, name).agg(*_weighted_sums(weight, y))
-    out = sums.join(F.broadcast(deff.select(*by, "deff")), list(by))
+    out = sums.join(deff.select(*by, "deff"), list(by))
     p = _p()
     return out.select(
         *by,
@@ -170,7 +170,7 @@ def weighted_crosstab(
     rows = _valid_rows(df, y, freq).where(F.col(row).isNotNull() & F.col(col).isNotNull())
     sums = rows.groupBy(*by, row, col).agg(*_weighted_sums(weight, y, freq)).where(F.col("n") > 0)
     totals = sums.groupBy(*by).agg(F.sum("_sw").alias("_total_w"))
-    out = sums.join(totals, list(by)).join(F.broadcast(deff.select(*by, "deff")), list(by))
+    out = sums.join(totals, list(by)).join(deff.select(*by, "deff"), list(by))
     p = _p()
     return out.select(
         *by,
@@ -236,7 +236,7 @@ def cell_estimates(
         F.sum(wc * F.col(y).cast("double")).alias("_swy"),
         F.sum(wc * F.col(pred)).alias("_swp"),
     ).where(F.col("n") >= min_n)
-    out = sums.join(F.broadcast(deff.select(*by, "deff")), list(by))
+    out = sums.join(deff.select(*by, "deff"), list(by))
     predicted = F.col("_swp") / F.col("_sw")
     eff = F.greatest(F.col("n") / F.col("deff"), F.lit(1.0))
     se = F.sqrt(predicted * (F.lit(1.0) - predicted) / eff)

@@ -48,37 +48,29 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
 
 
 def approx_roc_auc(
-    df: DataFrame, label: str, score: str, by: Sequence[str] = (), bins: int = 20_000
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), points: int = 1200
 ) -> DataFrame:
-    """AUC from a binned ROC curve: equal-width bins over each group's score range.
+    """AUC from `points` approximate quantiles of each class's scores.
 
-    Only pairs that share a bin are scored as ties, so the error is at most
-    half the share of such pairs. State is bounded by `bins` per group; the
-    window runs over bins, never over rows.
+    Every quantile stands for an equal part of its class, whatever the scores' spread, so the
+    error is at most about 1 / `points`. One pass with bounded state per group; equal scores
+    count one half.
     """
     rows = _labelled(df, label, score, by)
-    bounds = rows.groupBy(*by).agg(F.min("_s").alias("_lo"), F.max("_s").alias("_hi"))
-    joined = rows.join(F.broadcast(bounds), list(by)) if by else rows.crossJoin(F.broadcast(bounds))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((F.col("_s") - F.col("_lo")) / width * bins), F.lit(bins - 1))).otherwise(0)
-    counts = joined.withColumn("_bin", b.cast("int")).groupBy(*by, "_bin").agg(
-        F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") == 0).alias("_neg")
-    )
-    earlier = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))).orderBy("_bin").rowsBetween(
-        Window.unboundedPreceding, -1
+    ranks = [(i + 0.5) / points for i in range(points)]
+    of_class = lambda y: F.percentile_approx(F.when(F.col("_y") == y, F.col("_s")), ranks, 100_000)
+    aggs = [
+        F.count_if(F.col("_y") == 1).alias("n_pos"),
+        F.count_if(F.col("_y") == 0).alias("n_neg"),
+        of_class(1).alias("_pos"),
+        of_class(0).alias("_neg"),
+    ]
+    groups = rows.groupBy(*by).agg(*aggs)
+    below = lambda s: F.aggregate(
+        "_neg", F.lit(0.0), lambda total, n: total + F.when(n < s, 1.0).when(n == s, 0.5).otherwise(0.0)
     )
-    before = counts.withColumn("_neg_before", F.coalesce(F.sum("_neg").over(earlier), F.lit(0)))
-    credit = F.col("_pos") * (F.col("_neg_before") + F.lit(0.5) * F.col("_neg"))
-    per_group = before.groupBy(*by).agg(
-        F.sum("_pos").cast("long").alias("n_pos"),
-        F.sum("_neg").cast("long").alias("n_neg"),
-        F.sum(credit).alias("_credit"),
-    )
-    auc = F.when(
-        (F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-        F.col("_credit") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")),
-    )
-    return per_group.select(*by, "n_pos", "n_neg", auc.alias("auc"))
+    credit = F.aggregate("_pos", F.lit(0.0), lambda total, s: total + below(s))
+    return groups.select(*by, "n_pos", "n_neg", (credit / float(points * points)).alias("auc"))
 
 
 def brier_score(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:

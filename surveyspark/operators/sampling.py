@@ -11,19 +11,6 @@ from pyspark.sql import functions as F
 
 from surveyspark.functions.columns import key_uniform
 
-MAX_FACTOR_ROWS = 100_000
-
-
-def factor_maps(factors: DataFrame) -> dict[str, dict[str, float]]:
-    """Selection factors as {variable: {category: factor}} (a small, size-checked table)."""
-    rows = factors.select("variable", "category", "factor").distinct().limit(MAX_FACTOR_ROWS + 1).collect()
-    if len(rows) > MAX_FACTOR_ROWS:
-        raise ValueError(f"more than {MAX_FACTOR_ROWS} selection factor rows")
-    out: dict[str, dict[str, float]] = {}
-    for r in rows:
-        if r["variable"] is not None and r["category"] is not None:
-            out.setdefault(r["variable"], {})[r["category"]] = float(r["factor"])
-    return out
 
 
 def inclusion_probability(
@@ -36,14 +23,18 @@ def inclusion_probability(
     """Base rate times one factor per listed variable, clamped to `bounds`.
 
     A unit's value matches a factor's category exactly; an unlisted level or
-    NULL has factor 1. Factors become map literals, so this is a projection.
+    NULL has factor 1. Each variable's factors are joined by category; only the
+    names of the frame's listed variables reach the driver.
     """
-    prob = F.lit(base)
-    for variable, table in sorted(factor_maps(factors).items()):
-        lookup = F.create_map(*[F.lit(x) for k, v in sorted(table.items()) for x in (k, v)])
-        prob = prob * F.coalesce(F.try_element_at(lookup, F.col(variable)), F.lit(1.0))
+    known = factors.where(F.col("variable").isin(frame.columns))
+    prob, joined = F.lit(base), frame
+    for variable in sorted(r["variable"] for r in known.select("variable").distinct().collect()):
+        listed = known.where(F.col("variable") == variable).groupBy(F.col("category").alias(variable))
+        joined = joined.join(listed.agg(F.max("factor").alias(f"_factor_{variable}")), variable, "left")
+        prob = prob * F.coalesce(F.col(f"_factor_{variable}"), F.lit(1.0))
     lo, hi = bounds
-    return frame.withColumn(out, F.least(F.lit(hi), F.greatest(F.lit(lo), prob)))
+    clamped = F.least(F.lit(hi), F.greatest(F.lit(lo), prob))
+    return joined.select(*[c for c in frame.columns if c != out], clamped.alias(out))
 
 
 def poisson_sample(df: DataFrame, prob: str, key: str, salt: str = "sel", out: str = "u") -> DataFrame:

@@ -20,9 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_TARGET_ROWS = 100_000
-
-
 Margins = list[tuple[str, list[tuple[str, float]]]]
 TARGET_SCHEMA = "var_order int, variable string, category string, share double"
 
@@ -41,53 +38,44 @@ def margins_from_rows(rows) -> Margins:
 
 
 def collect_targets(targets: DataFrame | list) -> Margins:
-    """Margins in raking order. A DataFrame (a small dimension) is size-checked before collection."""
+    """Margins in raking order; a DataFrame has one row per category of the raked questions."""
     if not isinstance(targets, DataFrame):
         return targets
-    rows = targets.select("var_order", "variable", "category", "share").limit(MAX_TARGET_ROWS + 1).collect()
-    if len(rows) > MAX_TARGET_ROWS:
-        raise ValueError(f"more than {MAX_TARGET_ROWS} margin rows")
+    rows = targets.select("var_order", "variable", "category", "share").distinct().collect()
     return margins_from_rows([tuple(r) for r in rows])
 
 
-def _ipf(
-    counts: np.ndarray,
-    levels: dict[str, np.ndarray],
-    margins: list[tuple[str, list[tuple[str, float]]]],
-    max_iter: int,
-    tol: float,
-) -> tuple[np.ndarray, int, bool, list[float], list[dict]]:
-    """Iterative proportional fitting over cells with `counts` rows each.
+def _fit_margins(
+    cells: pd.DataFrame, counts: np.ndarray, margins: Margins, max_iter: int, tol: float
+) -> tuple[np.ndarray, list[float], list[dict]]:
+    """Weight of each cell, the largest change of each sweep, and the last sweep's multipliers.
 
-    Also returns the multiplier each category received in the last sweep.
+    A variable is adjusted at once: its weighted category totals give one multiplier per
+    category. Cells without a targeted category share a last place with multiplier 1.
     """
-    total = counts.sum()
-    w = np.ones(len(counts))
-    steps = []
-    for var, cats in margins:
-        column = levels[var]
-        for cat, share in cats:
-            mask = column == cat
-            if mask.any():
-                steps.append((var, cat, mask, share * total))
-    trace: list[float] = []
-    last: list[dict] = []
-    converged = False
-    for _ in range(max_iter):
-        before = w.copy()
-        last = []
-        for var, cat, mask, target in steps:
-            current = float(np.dot(w[mask], counts[mask]))
-            if current > 0:
-                factor = target / current
-                w[mask] *= factor
-                last.append({"variable": var, "category": cat, "multiplier": factor})
-        change = float(np.max(np.abs(w - before))) if len(w) else 0.0
-        trace.append(change)
-        if change < tol:
-            converged = True
-            break
-    return w, len(trace), converged, trace, last
+    wanted, places = [], []
+    for variable, categories in margins:
+        names = pd.Index([name for name, _ in categories])
+        place = names.get_indexer(cells[variable])
+        places.append(np.where(place < 0, len(names), place))
+        wanted.append(np.array([share for _, share in categories] + [0.0]) * counts.sum())
+    weights, changes, multipliers = np.ones(len(cells)), [], []
+    while len(changes) < max_iter and (not changes or changes[-1] >= tol):
+        start, multipliers = weights, []
+        for place, target in zip(places, wanted):
+            totals = np.bincount(place, weights * counts, minlength=len(target))
+            totals[-1] = 0
+            factor = np.divide(target, totals, out=np.ones(len(target)), where=totals > 0)
+            weights = weights * factor[place]
+            multipliers.append(np.where(totals > 0, factor, np.nan))
+        changes.append(float(np.abs(weights - start).max(initial=0.0)))
+    last = [
+        {"variable": variable, "category": name, "multiplier": float(m)}
+        for (variable, categories), found in zip(margins, multipliers)
+        for (name, _), m in zip(categories, found)
+        if not np.isnan(m)
+    ]
+    return weights, changes, last
 
 
 LAST_STEP_TYPE = T.ArrayType(
@@ -139,13 +127,12 @@ def rake_cells(
     )
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = pdf[count].to_numpy(dtype=float)
-        levels = {v: pdf[v].to_numpy(dtype=object) for v in variables}
-        w, iters, converged, trace, last = _ipf(counts, levels, margins, max_iter, tol)
-        out = pdf.copy()
-        out["raw_weight"] = w
-        out["iters"] = iters
-        out["converged"] = converged
+        # In a fixed order, so that sums and weights do not depend on how the cells arrived.
+        out = pdf.sort_values(variables, na_position="first", ignore_index=True)
+        weights, trace, last = _fit_margins(out, out[count].to_numpy(dtype=float), margins, max_iter, tol)
+        out["raw_weight"] = weights
+        out["iters"] = len(trace)
+        out["converged"] = bool(trace) and trace[-1] < tol
         out["trace"] = [trace] * len(out)
         out["last_step"] = [last] * len(out)
         return out
@@ -164,7 +151,7 @@ def _group_stats(df: DataFrame, by: Sequence[str], *aggs) -> DataFrame:
 
 def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach per-group statistics (one small row per group) to every row."""
-    return df.join(F.broadcast(stats), list(by)) if by else df.crossJoin(F.broadcast(stats))
+    return df.join(stats, list(by)) if by else df.crossJoin(stats)
 
 
 def _freq(freq: str | None):
@@ -301,7 +288,7 @@ def category_shares(
         F.sum("_f").alias("n"), F.sum("_w").alias("_cat_w")
     )
     # Groups x target categories is small: both sides are aggregates.
-    frame = totals.crossJoin(F.broadcast(targets.select("var_order", "variable", "category", "share")))
+    frame = totals.crossJoin(targets.select("var_order", "variable", "category", "share"))
     out = frame.join(counts, [*by, "variable", "category"], "left")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return out.select(

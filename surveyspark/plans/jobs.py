@@ -23,7 +23,7 @@ from surveyspark.codebook import (
     OUTCOME,
     SCALES,
 )
-from surveyspark.functions.columns import bin_ordinal, in_range, padded_code, to_scale
+from surveyspark.functions.columns import bin_ordinal, clean_label, in_range, padded_code, to_scale
 from surveyspark.operators import (
     association,
     cleaning,
@@ -145,7 +145,7 @@ def area_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = Study(spark, tables_dir).clean.where(F.col("area_id").isNotNull())
     return clean.groupBy("wave_id", "area_id").agg(
-        F.approx_count_distinct("unit_id", 0.01).cast("long").alias("units")
+        F.approx_count_distinct("unit_id", 0.004).cast("long").alias("units")
     )
 
 
@@ -470,6 +470,27 @@ def survey_release(spark: SparkSession, tables_dir: str) -> DataFrame:
     return release_rows(s, _verdict(s))
 
 
+def frame_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per wave, panel source and demographic: how often interviews contradict the frame's record."""
+    s = Study(spark, tables_dir)
+    variables = ["age", "gender", "educ", "region", "income"]
+    frame = s.tables.frame_units
+    labels = {v: clean_label(v, LABELS[v], dash_fix=(v == "income")) for v in variables}
+    frame = frame.select("unit_id", F.struct(*[labels[v].alias(v) for v in variables]).alias("listed"))
+    answers = s.clean.select(*WAVE, "panel_source", "unit_id", *variables)
+    pair = lambda v: F.struct(F.lit(v).alias("variable"), F.col(v).alias("a"), F.col(f"listed.{v}").alias("b"))
+    long = answers.join(frame, "unit_id", "left").select(
+        *WAVE, "panel_source", "listed", F.inline(F.array(*[pair(v) for v in variables]))
+    )
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    counts = long.groupBy(*WAVE, "panel_source", "variable").agg(
+        F.count("listed").alias("matched"),
+        F.count_if(both).alias("compared"),
+        F.count_if(both & (F.col("a") != F.col("b"))).alias("differing"),
+    )
+    return counts.withColumn("rate", F.try_divide(F.col("differing").cast("double"), F.col("compared")))
+
+
 # Modelling ---------------------------------------------------------------------------------
 def median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.feature_medians(modeling.training_rows(Study(spark, tables_dir).matrix))
@@ -550,6 +571,15 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     )
 
 
+def cross_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and population deviation of each model's cross-validated AUC over its folds."""
+    return cross_validated_auc(spark, tables_dir).groupBy("model").agg(
+        F.count("auc").cast("int").alias("folds"),
+        F.avg("auc").alias("auc_mean"),
+        F.stddev_pop("auc").alias("auc_sd"),
+    )
+
+
 def ensemble_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     preds = Study(spark, tables_dir).materialize(training=True).predictions()
     long = preds.select(

@@ -21,8 +21,6 @@ from surveyspark.session import scratch_path
 from surveyspark.sources.tables import Tables
 
 WAVE = ["wave_id"]
-MAX_COEFFICIENTS = 10_000
-MAX_MARGIN_ROWS = 100_000
 
 
 def load_margins(margins: DataFrame, target_set: str = "core") -> DataFrame:
@@ -37,12 +35,11 @@ def load_margins(margins: DataFrame, target_set: str = "core") -> DataFrame:
 def score_known_model(df: DataFrame, coefficients: DataFrame, out: str = "score") -> DataFrame:
     """Probability from known log-odds: coefficient rows matched to feature columns by exact name.
 
-    A missing feature contributes 0. The coefficient table is small and its
-    size is checked before it becomes literals in one projection.
+    A missing feature contributes 0. Only coefficients of columns that `df` has are
+    read, at most one per column, and become literals in one projection.
     """
-    rows = coefficients.select("feature", "coef").limit(MAX_COEFFICIENTS + 1).collect()
-    if len(rows) > MAX_COEFFICIENTS:
-        raise ValueError("coefficient table too large")
+    usable = F.col("feature").isin("intercept", *df.columns)
+    rows = coefficients.where(usable).groupBy("feature").agg(F.max("coef").alias("coef")).collect()
     intercept = sum(float(r["coef"]) for r in rows if r["feature"] == "intercept")
     eta = F.lit(intercept)
     for r in sorted(rows, key=lambda r: r["feature"]):
@@ -74,10 +71,8 @@ class Study:
 
     @cached_property
     def _margin_rows(self) -> list[tuple]:
-        """The margins table (a small fixed dimension), size-checked and read once."""
-        rows = self.tables.margins.limit(MAX_MARGIN_ROWS + 1).collect()
-        if len(rows) > MAX_MARGIN_ROWS:
-            raise ValueError("margins table too large")
+        """The population targets, one row per category of the raked questions, read once."""
+        rows = self.tables.margins.where(F.col("variable").isin(self.responses.columns)).distinct().collect()
         return [tuple(r) for r in rows]
 
     def _targets(self, target_set: str) -> DataFrame:

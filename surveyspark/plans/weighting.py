@@ -30,7 +30,6 @@ from surveyspark.operators.weighting import (
 
 # Cells per group are bounded by prod(levels + 1) of the raking variables; a
 # table larger than this is joined without a broadcast.
-MAX_BROADCAST_CELLS = 2_000_000
 
 CELL_WEIGHT_COLUMNS = ("raw_weight", "iters", "converged", "norm_weight", "trim_lo", "trim_hi", "trimmed", "weight")
 
@@ -85,10 +84,6 @@ class WeightedSurvey:
         )
         return trimmed.persist()
 
-    @cached_property
-    def _cell_count(self) -> int:
-        return self.cells.count()
-
     def _key_match(self, rows: DataFrame, cells: DataFrame) -> Column:
         cond = None
         for k in self.by:
@@ -103,8 +98,6 @@ class WeightedSurvey:
         """The clean responses with the requested weight columns of their cell."""
         keys = [*self.by, *self.variables]
         side = self.cells.select(*[F.col(k).alias(f"_c_{k}") for k in keys], *columns)
-        if self._cell_count <= MAX_BROADCAST_CELLS:
-            side = F.broadcast(side)
         joined = self.clean.join(side, self._key_match(self.clean, side), "inner")
         return joined.drop(*[f"_c_{k}" for k in keys])
 

@@ -1,15 +1,15 @@
 """Keyed upsert into a Parquet table: the latest version of each key wins.
 
-The table is hash-partitioned into `_bucket=k` folders on the key. A merge
-rewrites only the buckets its batch touches (copy-on-write), and runs in two
-steps so it can be repeated safely:
+The table is split into `_bucket=k` folders by a hash of the key; their number is fixed when the
+table is made and stored beside them. A merge rewrites only the buckets that its batch touches,
+in two steps so that it can be repeated safely:
 
 1. the merged contents of the touched buckets are written to a staging folder
    named after the batch (skipped when that folder is already complete), then
-2. those buckets are overwritten from the staging folder.
+2. those buckets are overwritten from the staging folder, and the batch is marked as applied.
 
-A batch that fails between the steps is re-applied from its staging folder,
-so no stored row is lost and applying the same batch twice changes nothing.
+A batch that fails between the steps is applied from its staging folder. A batch that comes
+again once applied, even after later ones, changes nothing.
 """
 
 from __future__ import annotations
@@ -24,11 +24,30 @@ from surveyspark.operators.cleaning import latest_versions
 BUCKET = "_bucket"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop path object and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    p, fs = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    p, fs = _file_system(spark, path)
+    fs.create(p, True).close()
+
+
+def _bucket_count(spark: SparkSession, table_path: str, wanted: int) -> int:
+    """The table's number of buckets; a new table gets the wanted number for good."""
+    p, fs = _file_system(spark, f"{table_path}/_buckets_*")
+    found = fs.globStatus(p)
+    if found:
+        return int(found[0].getPath().getName().rpartition("_")[2])
+    _mark(spark, f"{table_path}/_buckets_{wanted}")
+    return wanted
 
 
 def bucket_of(key: str, buckets: int):
@@ -48,21 +67,30 @@ def upsert_latest(
     A batch row replaces the stored row only when its version is later; new
     keys are inserted and keys absent from the batch are untouched.
     `staging_path` must be unique to this batch (for example, named after a
-    streaming batch id) so that a repeated attempt can reuse it.
+    streaming batch id) so that a repeated attempt is recognised. `buckets`
+    counts for a new table only. The staged copy is removed once it is applied.
     """
     spark = batch.sparkSession
+    applied = staging_path.rstrip("/") + ".applied"
+    if _exists(spark, applied):
+        return
     columns = [c for c in batch.columns if c != BUCKET]
-    done_marker = os.path.join(staging_path, "_SUCCESS")
-    if not _exists(spark, done_marker):
-        incoming = latest_versions(batch.select(*columns), key, version).withColumn(BUCKET, bucket_of(key, buckets))
-        if _exists(spark, table_path):
-            touched = incoming.select(BUCKET).distinct()
-            stored = spark.read.parquet(table_path).select(*columns, BUCKET).join(touched, BUCKET, "left_semi")
-            combined = stored.unionByName(incoming)
-        else:
-            combined = incoming
+    buckets = _bucket_count(spark, table_path, buckets)
+    staged_here = not _exists(spark, os.path.join(staging_path, "_SUCCESS"))
+    if staged_here:
+        bucketed = batch.select(*columns).withColumn(BUCKET, bucket_of(key, buckets))
+        touched = [r[BUCKET] for r in bucketed.select(BUCKET).distinct().collect()]  # at most `buckets`
+        if not touched:
+            _mark(spark, applied)
+            return
+        combined = bucketed
+        if _has_rows(spark, table_path):
+            schema = bucketed.schema
+            stored = spark.read.schema(schema).parquet(table_path).where(F.col(BUCKET).isin(touched))
+            combined = stored.select(*columns, BUCKET).unionByName(bucketed)
         merged = latest_versions(combined.drop(BUCKET), key, version).withColumn(BUCKET, bucket_of(key, buckets))
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
+        # Rebalancing gives a large bucket to several tasks and gathers small ones.
+        merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     (
         staged.select(*columns, BUCKET)
@@ -71,6 +99,15 @@ def upsert_latest(
         .partitionBy(BUCKET)
         .parquet(table_path)
     )
+    _mark(spark, applied)
+    if staged_here:
+        p, fs = _file_system(spark, staging_path)
+        fs.delete(p, True)
+
+
+def _has_rows(spark: SparkSession, table_path: str) -> bool:
+    p, fs = _file_system(spark, f"{table_path}/{BUCKET}=*")
+    return bool(fs.globStatus(p))
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:

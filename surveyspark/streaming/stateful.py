@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from surveyspark.codebook import DEMOGRAPHICS, OUTCOME
-from surveyspark.operators.cleaning import RESPONSE_COLUMNS, clean_labels, known_wave_rows
+from surveyspark.operators.cleaning import RESPONSE_COLUMNS, clean_labels, known_wave_rows, row_json
 from surveyspark.streaming.ingest import delivery_stream
 
 TALLY_DELTA_SCHEMA = T.StructType(
@@ -156,13 +156,13 @@ def row_content_hash(columns: list[str]) -> F.Column:
     The row is first rendered as JSON with named fields (NULL fields omitted),
     so values can never shift between columns.
     """
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    return F.sha2(row_json(columns), 256)
 
 
 def delivery_monitor_deltas(deliveries: DataFrame, waves: DataFrame) -> DataFrame:
     """Per batch, delivery deltas per (wave, source) from a stream of raw deliveries."""
     flagged = deliveries.join(
-        F.broadcast(waves.select("wave_id", "field_end")), "wave_id", "left"
+        waves.select("wave_id", "field_end"), "wave_id", "left"
     )
     prepared = flagged.select(
         "wave_id",

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.functions.columns import bin_ordinal, padded_code, to_scale
-from surveyspark.operators import association, metrics, quality
+from surveyspark.operators import association, cleaning, estimation, metrics, quality
 from surveyspark.plans import jobs
 from tests import brute
 
@@ -174,3 +174,26 @@ def test_auc_after_a_shuffle_is_exact_and_repeatable(spark, sf001):
         want = _pandas_auc(g["q1_support_binary"], g["support_prob"])
         for got in (first, second):
             assert np.isclose(got.loc[got["wave_id"] == wave, "auc"].iloc[0], want)
+
+
+def test_approx_auc_of_crowded_scores(spark):
+    """Made-up scores: nearly all lie close together, and one far away."""
+    rows = [(i % 2, 1e-9 * (i * 37 % 1000 + 300 * (i % 2)), 1) for i in range(4000)] + [(1, 1e6, 1), (0, 0.5, 2)]
+    df = spark.createDataFrame(rows, "y int, s double, g int")
+    exact = {r["g"]: r["auc"] for r in metrics.roc_auc(df, "y", "s", ["g"]).collect()}
+    approx = {r["g"]: r["auc"] for r in metrics.approx_roc_auc(df, "y", "s", ["g"]).collect()}
+    assert abs(approx[1] - exact[1]) <= 0.002 and approx[2] is exact[2] is None
+
+
+def test_wave_without_valid_answers_keeps_the_others(spark):
+    rows = [(1, 1, 1.0, 0.5), (1, 0, 3.0, 0.5), (2, 9, 1.0, 0.5), (3, 1, 0.0, 0.5)]
+    df = spark.createDataFrame(rows, "wave_id int, y int, w double, b double")
+    found = {r["wave_id"]: r["weighted"] for r in estimation.compare_estimates(df, "y", "w", ["wave_id"], "b").collect()}
+    assert found[1] == 0.25 and found[3] is None
+
+
+def test_deliveries_that_differ_by_microseconds_have_changed(spark):
+    times = "timestamp_micros({})"
+    df = spark.sql("SELECT * FROM VALUES (1L, 10, 1000000L), (1L, 11, 1000300L), (2L, 10, 5L), (2L, 11, 5L) t(response_id, received_at, at)")
+    df = df.selectExpr("response_id", "received_at", times.format("at") + " AS completed_at")
+    assert {r["response_id"]: r["changed"] for r in cleaning.duplicate_deliveries(df).collect()} == {1: True, 2: False}
