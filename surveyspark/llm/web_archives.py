@@ -18,6 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveyspark.llm.batches import small_batches
 from surveyspark.session import save_table, scratch_path
 
 RECORDS = "archive/data.warc.gz"
@@ -59,7 +60,7 @@ def write_archives(
     spark = pages.sparkSession
     folder = folder or scratch_path(spark, "archives")
     html = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"), html.alias("html"))
+    rows = small_batches(pages).select(F.col(id_col).cast("bigint").alias("id"), F.col(url_col).alias("url"), html.alias("html"))
     keyed = rows.select("id", F.sha1("html").alias("sha1"), F.octet_length("html").alias("bytes"))
     keyed = keyed.where(F.col("bytes") >= least_bytes)
     firsts = keyed.groupBy("sha1", "bytes").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -224,7 +225,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=_RECORD_SCHEMA)
 
     places = archives.select("path").mapInArrow(locate, "path string, at bigint, size bigint")
-    return save_table(places, "record-ranges").repartition("path", "at").mapInArrow(
+    # A fixed number of partitions: the few bytes that name the ranges would otherwise end in one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return save_table(places, "record-ranges").repartition(tasks).mapInArrow(
         read,
         "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
         "payload_bytes bigint, payload binary",
