@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveyspark.llm.batches import small_batches
 from surveyspark.session import save_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,7 +27,7 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line.strip())
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
@@ -52,7 +53,7 @@ def encode(
     token. Repeated rows and ids are encoded row by row; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     is_long = F.length("text") > chunk_chars
     chunks = save_table(_cut(texts.where(is_long), chunk_chars, overlap_chars), "text-chunks")
     marks = save_table(_split_points(chunks, pattern, chunk_chars, overlap_chars), "split-points")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from surveyspark.llm.batches import small_batches
+
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 120  # texts per language that the sample draws on
 PASSAGE_CHARS = 500  # of each of them
@@ -79,7 +81,7 @@ def identify_languages(
     """
     kept = [id_col, *carry]
     added = {"lang_pred": StringType(), "score": DoubleType(), "known": DoubleType()}
-    rows = docs.select(*kept, F.col(text_col).alias("_text"))
+    rows = small_batches(docs).select(*kept, F.col(text_col).alias("_text"))
     schema = StructType(rows.schema[:-1].fields + [StructField(name, kind) for name, kind in added.items()])
 
     def identify(batches):
@@ -146,7 +148,7 @@ def _phrases(codes: list[np.ndarray], machines: np.ndarray) -> np.ndarray:
     return counts
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _machines(samples: Samples) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Letter classes, one parsing table per language, and the bits that one phrase costs in each."""
     frequent = Counter(c for _, text in samples for c in text.lower() if c.isalpha()).most_common(LETTERS)

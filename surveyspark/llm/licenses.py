@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveyspark.llm.batches import small_batches
 from surveyspark.llm.license_rules import Rule, license_rules
 from surveyspark.llm.shingles import text_bytes
 
@@ -79,7 +80,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     any. Null and empty texts have no word. Repeated rows are judged alike; an empty
     table gives an empty result.
     """
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
+    rows = small_batches(docs).select(F.col(id_col), F.col(text_col).alias("text"))
     mention = pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))
 
     def scan(batches):

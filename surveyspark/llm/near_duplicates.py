@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveyspark.llm.batches import small_batches
 from surveyspark.llm.graph import connected_components
 from surveyspark.llm.shingles import mix, shingle_sets
 from surveyspark.session import save_table
@@ -48,7 +49,7 @@ def near_duplicates(
     gives an empty result. Every reported link is exact; a pair at the threshold is missed
     with a probability of about 0.1%, a closer pair less often.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    texts = small_batches(docs).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     summaries = save_table(_summaries(texts, words), "shingle-summaries")
     classes = summaries.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
     members = save_table(

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from surveyspark.llm.batches import small_batches
+
 KINDS = ("email", "ip", "card", "phone", "url", "account")
 BASE_KINDS = 4
 
@@ -103,7 +105,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     that follow a cue and pass their check digits. Null and empty texts have no span. Repeated
     rows are scanned alike; an empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
+    rows = small_batches(docs).select(F.col(id_col), F.col(text_col).alias("text"))
     kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches):
