@@ -1,11 +1,15 @@
-"""How many rows Python workers get at once."""
+"""What Python workers hold: how many rows at once, and which model between tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 TEXTS_PER_BATCH = 512
 
+_held: list[tuple] = []
+
 
 def small_batches(docs: DataFrame) -> DataFrame:
     """`docs`, with Arrow batches of its session limited to `TEXTS_PER_BATCH` rows.
@@ -15,3 +19,16 @@ def small_batches(docs: DataFrame) -> DataFrame:
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
     return docs
+
+
+def worker_model(build: Callable, *source):
+    """`build(*source)`, kept for this worker's next tasks in place of any model it held before."""
+    if not _held or _held[0][:2] != (build, source):
+        release_model()
+        _held.append((build, source, build(*source)))
+    return _held[0][2]
+
+
+def release_model() -> None:
+    """Free the model of an earlier step, in workers whose next step needs the memory itself."""
+    _held.clear()

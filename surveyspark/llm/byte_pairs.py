@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import secrets
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from surveyspark.llm.batches import small_batches
+from surveyspark.llm.batches import small_batches, worker_model
 from surveyspark.session import save_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,7 +26,6 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-@lru_cache(1)
 def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line.strip())
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
@@ -78,7 +76,7 @@ def encode(
 
 def _encode_rows(rows: DataFrame, ranks, pattern: str, between: str = "") -> DataFrame:
     def run(batches):
-        encoding = _encoding(ranks.value, pattern)
+        encoding = worker_model(_encoding, ranks.value, pattern)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
@@ -142,7 +140,7 @@ def decode(encoded: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Da
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
 
     def run(batches):
-        encoding = _encoding(shared.value, pattern)
+        encoding = worker_model(_encoding, shared.value, pattern)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from surveyspark.llm.batches import small_batches
+from surveyspark.llm.batches import small_batches, worker_model
 
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 120  # texts per language that the sample draws on
@@ -98,7 +97,7 @@ def _judge(texts: list[str | None], samples: Samples) -> list[pa.Array]:
     names = [lang for lang, _ in samples]
     labels, scores, known = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
     if names:
-        classes, machines, costs = _machines(samples)
+        classes, machines, costs = worker_model(_machines, samples)
         codes = [_encode(t, classes) for t in texts]
         letters = np.array([np.count_nonzero(c) for c in codes])
         strange = np.array([np.count_nonzero(c == classes.max()) for c in codes])
@@ -148,7 +147,6 @@ def _phrases(codes: list[np.ndarray], machines: np.ndarray) -> np.ndarray:
     return counts
 
 
-@lru_cache(1)
 def _machines(samples: Samples) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """Letter classes, one parsing table per language, and the bits that one phrase costs in each."""
     frequent = Counter(c for _, text in samples for c in text.lower() if c.isalpha()).most_common(LETTERS)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyspark.llm.batches import small_batches
+from surveyspark.llm.batches import release_model, small_batches
 from surveyspark.llm.graph import connected_components
 from surveyspark.llm.shingles import mix, shingle_sets
 from surveyspark.session import save_table
@@ -80,6 +80,7 @@ def near_duplicates(
 
 def _summaries(texts: DataFrame, words: int) -> DataFrame:
     def summarise(batches):
+        release_model()
         rng = np.random.default_rng(7)
         factors = rng.integers(0, 2**31, TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         offsets = rng.integers(0, 2**32, TOKENS, dtype=np.uint32)
