@@ -104,6 +104,15 @@ class Preprocessing:
         ]
         return spark.createDataFrame(rows, "feature string, median double, mean double, scale double")
 
+    @classmethod
+    def read(cls, table: DataFrame) -> "Preprocessing":
+        """The preprocessing that `table` describes, one row per feature."""
+        rows = table.collect()
+        medians = {r["feature"]: r["median"] for r in rows}
+        if any(r["mean"] is None for r in rows):
+            return cls(medians)
+        return cls(medians, {r["feature"]: r["mean"] for r in rows}, {r["feature"]: r["scale"] for r in rows})
+
 
 def fit_preprocessing(train: DataFrame, features: Sequence[str] = FEATURES, scale: bool = True,
                       accuracy: int | None = None, weight: str | None = None) -> Preprocessing:
@@ -220,14 +229,16 @@ def fit_forest(
 
 
 def predict_probability(model, pre: Preprocessing, df: DataFrame, out: str, features: Sequence[str] = FEATURES,
-                        standardize: bool = False) -> DataFrame:
-    """Append the probability of class 1 under a fitted model."""
-    prepared = pre.impute(df)
+                        standardize: bool = False, keep_features: bool = False) -> DataFrame:
+    """Append the probability of class 1 under a fitted model, and drop the features unless told to keep them."""
+    given = df.withColumn("_given", F.struct(*features)) if keep_features else df
+    prepared = pre.impute(given)
     if standardize:
         prepared = pre.standardize(prepared)
     scored = model.transform(_assemble(prepared, features))
     keep = [c for c in df.columns if c not in features]
-    return scored.select(*keep, vector_to_array("probability")[1].alias(out))
+    again = [F.col(f"_given.{f}").alias(f) for f in features] if keep_features else []
+    return scored.select(*keep, *again, vector_to_array("probability")[1].alias(out))
 
 
 def ensemble(df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:

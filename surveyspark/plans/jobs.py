@@ -300,14 +300,13 @@ def frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimation.frequency_table(s.weighted, LABEL_COLUMNS, WAVE, "weight")
 
 
-def _cells_from(s: Study, scores: DataFrame, pred: str) -> DataFrame:
-    rows = s.weighted.join(scores, "response_id")
-    return estimation.cell_estimates(rows, OUTCOME, pred, "weight", WAVE, ["region", "income"], s.deff_rounded())
+CELLS = ["region", "income"]
 
 
 def cell_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Study(spark, tables_dir)
-    return _cells_from(s, s.known_scores(), "score")
+    scored = score_known_model(s.weighted_matrix(*CELLS), s.tables.coefficients)
+    return estimation.cell_estimates(scored, OUTCOME, "score", "weight", WAVE, CELLS, s.deff_rounded())
 
 
 INCOME_COLUMNS = (("Under $40k", "under_40k"), ("$40k–$80k", "mid_40_80k"), ("Over $80k", "over_80k"))
@@ -351,7 +350,7 @@ def pearson_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spearman_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = Study(spark, tables_dir).clean
-    return association.spearman(_confidence_stress(clean), "_confidence", "_stress", WAVE)
+    return association.spearman_of_scales(_confidence_stress(clean), "_confidence", "_stress", WAVE)
 
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,7 +377,7 @@ def range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _consistency(s: Study) -> DataFrame:
     return quality.check_consistency(
         association.pearson(_stress_support(s.clean), "_stress", "_support", WAVE),
-        association.spearman(_confidence_stress(s.clean), "_confidence", "_stress", WAVE),
+        association.spearman_of_scales(_confidence_stress(s.clean), "_confidence", "_stress", WAVE),
         WAVE,
     )
 
@@ -591,20 +590,11 @@ def ensemble_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return auc.join(brier, "model").select("model", "n", "n_pos", "n_neg", "auc", "brier")
 
 
-def model_and_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both weighted models, scored on every training row; region x income cells from the ensemble."""
-    s = Study(spark, tables_dir).materialize(training=True)
-    preds = s.predictions().select("response_id", "prob_ensemble")
-    return _cells_from(s, preds, "prob_ensemble")
-
-
 def small_area_model_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per wave and area: weighted observed and ensemble-predicted support with clamped intervals."""
     s = Study(spark, tables_dir).materialize(training=True)
-    preds = s.predictions().select("response_id", "prob_ensemble")
-    rows = s.weighted.join(preds, "response_id")
-    cells = estimation.cell_estimates(rows, OUTCOME, "prob_ensemble", "weight", WAVE, ["area_id"],
-                                      s.deff_rounded(), min_n=1)
+    cells = estimation.cell_estimates(s.scored(s.weighted_matrix("area_id")), OUTCOME, "prob_ensemble", "weight",
+                                      WAVE, ["area_id"], s.deff_rounded(), min_n=1)
     areas = s.tables.areas.select("area_id", "area_name", F.col("region").alias("area_region"), "urbanicity")
     return cells.join(areas, "area_id", "left").select(
         *WAVE, "area_id", "area_name", "area_region", "urbanicity", "n", "observed", "predicted", "ci_lo", "ci_hi"

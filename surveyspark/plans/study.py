@@ -140,11 +140,9 @@ class Study:
     def calibration(self) -> DataFrame:
         return self.weighting.calibration(self.core_targets)
 
-    def known_scores(self) -> DataFrame:
-        """Clean responses with the known-model score of their demographics."""
-        matrix = modeling.design_matrix(self.clean, keys=("response_id",))
-        scored = score_known_model(matrix, self.tables.coefficients)
-        return scored.select("response_id", "score")
+    def weighted_matrix(self, *columns: str) -> DataFrame:
+        """Design matrix of every weighted response beside its wave, outcome, weight and `columns`."""
+        return modeling.design_matrix(self.weighted, keys=(*columns, *WAVE, OUTCOME, "weight"))
 
     def deff_rounded(self, digits: int = 4) -> DataFrame:
         return self.diagnostics.select(*WAVE, F.round("deff", digits).alias("deff"))
@@ -194,15 +192,18 @@ class Study:
             fitted = dict(zip(missing, pool.map(lambda name: getattr(self, name), missing)))
         self.__dict__.update(fitted)
 
-    def predictions(self) -> DataFrame:
-        """Training rows scored by both weighted models and their equal-weight ensemble."""
+    def scored(self, matrix: DataFrame) -> DataFrame:
+        """Rows of a design matrix scored by both weighted models and their equal-weight ensemble."""
         self.fit_models()
         lr, lr_pre = self.logistic
         rf, rf_pre = self.forest
-        base = self.training.select("response_id", "wave_id", "label", "weight", *FEATURES)
-        a = modeling.predict_probability(lr, lr_pre, base, "prob_logit", standardize=True)
-        b = modeling.predict_probability(rf, rf_pre, base, "prob_rf").select("response_id", "prob_rf")
-        return modeling.ensemble(a.join(b, "response_id"), ["prob_logit", "prob_rf"], "prob_ensemble")
+        one = modeling.predict_probability(lr, lr_pre, matrix, "prob_logit", standardize=True, keep_features=True)
+        both = modeling.predict_probability(rf, rf_pre, one, "prob_rf")
+        return modeling.ensemble(both, ["prob_logit", "prob_rf"], "prob_ensemble")
+
+    def predictions(self) -> DataFrame:
+        """The training rows, scored."""
+        return self.scored(self.training)
 
 
 __all__ = ["Study", "load_margins", "score_known_model", "WAVE", "OUTCOME", "BENCHMARK"]

@@ -197,3 +197,21 @@ def test_deliveries_that_differ_by_microseconds_have_changed(spark):
     df = spark.sql("SELECT * FROM VALUES (1L, 10, 1000000L), (1L, 11, 1000300L), (2L, 10, 5L), (2L, 11, 5L) t(response_id, received_at, at)")
     df = df.selectExpr("response_id", "received_at", times.format("at") + " AS completed_at")
     assert {r["response_id"]: r["changed"] for r in cleaning.duplicate_deliveries(df).collect()} == {1: True, 2: False}
+
+
+def test_rank_correlation_of_short_scales(spark):
+    pairs = [(1, x, y) for x, y in zip((1, 2, 2, 3, 5, 4), (5, 4, 5, 2, 2, 1))] + [(2, 3, 1), (2, 3, 4), (3, None, 1)]
+    df = spark.createDataFrame(pairs, "g int, x int, y int")
+    short = {r["g"]: r for r in association.spearman_of_scales(df, "x", "y", ["g"]).collect()}
+    general = {r["g"]: r for r in association.spearman(df, "x", "y", ["g"]).collect()}
+    assert short[1]["n"] == 6 and abs(short[1]["rho"] + 0.850841) < 1e-6
+    assert short[2]["rho"] is None and set(short) == set(general) == {1, 2}
+    assert abs(short[1]["rho"] - general[1]["rho"]) < 1e-12
+
+
+def test_range_check_counts_answers_outside_their_scale(spark):
+    df = spark.createDataFrame([(1, 0, 1), (1, 9, None), (1, 5, 1), (2, None, 2)], "g int, a int, b int")
+    found = quality.check_ranges(df, [("a", 1, 5), ("b", 0, 1)], ["g"]).collect()
+    assert {(r["g"], r["subject"], r["value"], r["status"]) for r in found} == {
+        (1, "a", 2.0, "error"), (1, "b", 0.0, "pass"), (2, "a", 0.0, "pass"), (2, "b", 1.0, "error"),
+    }

@@ -6,6 +6,7 @@ import pytest
 from surveyspark.codebook import FEATURES
 from surveyspark.operators import modeling
 from surveyspark.plans import jobs
+from surveyspark.plans.model_run import load_model, run_models
 from surveyspark.plans.study import Study
 
 
@@ -114,3 +115,26 @@ def test_panel_sample_is_subset_of_poisson(spark, sf001):
     picked = jobs.draw_panel_sample(spark, sf001).toPandas()
     assert len(picked) == 1200 and set(picked["unit_id"]) <= set(drawn["unit_id"])
     assert ((drawn["incl_prob"] >= 0.001) & (drawn["incl_prob"] <= 0.99)).all()
+
+
+def test_model_run_is_kept_and_scores_every_respondent(spark, study, tmp_path):
+    out = str(tmp_path / "run")
+    cells = run_models(spark, study.tables.dir, out)
+    predictions = spark.read.parquet(f"{out}/predictions")
+    assert predictions.count() == study.clean.count() > study.training.count()
+    assert {r["model"]: r["folds"] for r in spark.read.parquet(f"{out}/metrics").collect()} == {"logit": 5, "forest": 5}
+    kept = predictions.toPandas().set_index("response_id")
+    for name, column in (("logistic", "prob_logit"), ("forest", "prob_rf")):
+        model, preprocessing = load_model(spark, out, name)
+        again = modeling.predict_probability(model, preprocessing, study.matrix, "p", standardize=name == "logistic")
+        again = again.toPandas().set_index("response_id")["p"]
+        assert np.allclose(again.loc[kept.index], kept[column], atol=1e-12)
+    assert np.allclose(kept["prob_ensemble"], (kept["prob_logit"] + kept["prob_rf"]) / 2)
+
+    valid = kept[kept["label"].notna() & kept["region"].notna() & kept["income"].notna()]
+    for row in cells.collect():
+        group = valid[(valid["wave_id"] == row["wave_id"]) & (valid["region"] == row["region"])
+                      & (valid["income"] == row["income"])]
+        assert row["n"] == len(group)
+        assert np.isclose(row["observed"], np.average(group["label"], weights=group["weight"]))
+        assert np.isclose(row["predicted"], np.average(group["prob_ensemble"], weights=group["weight"]))
