@@ -1,155 +1,81 @@
-"""Stateful stream operators whose state lives in Spark's checkpointed state store.
+"""Counts kept current while deliveries stream in, corrected for re-sent interviews.
 
-Both operators keep a little state per interview and emit *deltas*; a
-foreachBatch sink stores each batch's deltas under its batch id (overwritten
-if the batch is replayed), and readers sum the deltas. State and output
-therefore advance together, exactly once, across stops and restarts.
-
-- Wave tallies keep the current version of each interview and, when a newer
-  one arrives, retract the old version's counts and add the new one's.
-- The delivery monitor keeps, per (wave, source, interview), the copies seen,
-  their content hashes and their arrival times.
+Each micro-batch adds two partitions named by its batch id: to `versions/`, what it delivered
+of each interview, and to `deltas/`, by how much it changes the counts. The changes come from
+joining the batch with the earlier versions of its own interviews. A batch that is replayed
+after a stop sees the same earlier batches and overwrites its own partitions, so nothing
+is lost or counted twice. Readers sum the deltas.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from surveyspark.codebook import DEMOGRAPHICS, OUTCOME
-from surveyspark.operators.cleaning import RESPONSE_COLUMNS, clean_labels, known_wave_rows, row_json
+from surveyspark.operators.cleaning import (
+    RESPONSE_COLUMNS,
+    clean_labels,
+    known_wave_rows,
+    latest_versions,
+    row_json,
+)
+from surveyspark.operators.weighting import stack_categories
 from surveyspark.streaming.ingest import delivery_stream
 
-TALLY_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("wave_id", T.LongType()),
-        T.StructField("variable", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("d_n", T.LongType()),
-        T.StructField("d_supporters", T.LongType()),
-    ]
-)
+INTERVIEW = ["wave_id", "panel_source", "response_id"]
 
-TALLY_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("received_us", T.LongType()),
-        T.StructField("wave_id", T.LongType()),
-        *[T.StructField(v, T.StringType()) for v in DEMOGRAPHICS],
-        T.StructField("supports", T.IntegerType()),
-    ]
-)
 
+def _keep(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write `df` as the partition of one batch, in place of an earlier attempt, and read it back."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/batch_id={batch_id}")
 
-def _version_rows(version: tuple, sign: int) -> list[tuple]:
-    wave, levels, supports = version[1], version[2:-1], version[-1]
-    return [
-        (wave, var, level, sign, sign * int(supports == 1))
-        for var, level in zip(DEMOGRAPHICS, levels)
-        if level is not None
-    ]
-
-
-def _tally_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames)
-    rows = rows.sort_values(["received_us", *DEMOGRAPHICS, "supports"], na_position="first", kind="mergesort")
-    last = rows.iloc[-1]
-    incoming = (
-        int(last["received_us"]),
-        int(last["wave_id"]),
-        *[None if pd.isna(last[v]) else str(last[v]) for v in DEMOGRAPHICS],
-        None if pd.isna(last["supports"]) else int(last["supports"]),
-    )
-    out: list[tuple] = []
-    if state.exists:
-        current = state.get
-        if incoming[0] <= current[0]:
-            return
-        out.extend(_version_rows(current, -1))
-    out.extend(_version_rows(incoming, 1))
-    state.update(incoming)
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in TALLY_DELTA_SCHEMA.fields])
-
-
-def wave_tally_deltas(deliveries: DataFrame, waves: DataFrame) -> DataFrame:
-    """Count deltas per (wave, variable, level) from a stream of raw deliveries."""
-    clean = clean_labels(known_wave_rows(deliveries, waves)).select(
-        "response_id",
-        F.unix_micros("received_at").alias("received_us"),
-        "wave_id",
-        *DEMOGRAPHICS,
-        F.col(OUTCOME).cast("int").alias("supports"),
-    )
-    return clean.groupBy("response_id").applyInPandasWithState(
-        _tally_update, TALLY_DELTA_SCHEMA, TALLY_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
+def _earlier(current: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """What earlier batches delivered of the interviews in `current`."""
+    stored = current.sparkSession.read.schema(f"{_ddl(current)}, batch_id bigint").parquet(path)
+    stored = stored.where(F.col("batch_id") < batch_id).select(current.columns)
+    return stored.join(current.select("response_id").distinct(), "response_id", "left_semi").select(current.columns)
 
-MONITOR_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("wave_id", T.LongType()),
-        T.StructField("panel_source", T.StringType()),
-        T.StructField("d_rows", T.LongType()),
-        T.StructField("d_interviews", T.LongType()),
-        T.StructField("d_exact_copies", T.LongType()),
-        T.StructField("d_corrected", T.LongType()),
-        T.StructField("d_late", T.LongType()),
-        T.StructField("first_received_us", T.LongType()),
-        T.StructField("last_received_us", T.LongType()),
-    ]
-)
 
-MONITOR_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("hashes", T.ArrayType(T.StringType())),
-        T.StructField("versions", T.ArrayType(T.LongType())),
-    ]
-)
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
 
 
-def _monitor_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames)
-    wave, source = key[0], key[1]
-    if state.exists:
-        hashes, versions = set(state.get[0]), set(state.get[1])
-        new_key = False
-    else:
-        hashes, versions = set(), set()
-        new_key = True
-    was_corrected = len(versions) > 1
-    before = len(hashes)
-    hashes.update(rows["row_hash"].tolist())
-    versions.update(int(v) for v in rows["received_us"].tolist())
-    added_distinct = len(hashes) - before
-    late = rows["late"]
-    d_late = None if late.isna().all() else int(late.fillna(0).sum())
-    out = (
-        None if wave is None else int(wave),
-        source,
-        len(rows),
-        int(new_key),
-        len(rows) - added_distinct,
-        int(len(versions) > 1 and not was_corrected),
-        d_late,
-        int(rows["received_us"].min()),
-        int(rows["received_us"].max()),
+# Tallies --------------------------------------------------------------------------------
+def update_tallies(batch: DataFrame, waves: DataFrame, out_path: str, batch_id: int) -> None:
+    """Add a batch's count changes: newer versions of interviews count, those they replace are retracted."""
+    columns = ["response_id", "received_at", "wave_id", *DEMOGRAPHICS, OUTCOME]
+    newest = clean_labels(latest_versions(known_wave_rows(batch, waves))).select(columns)
+    newest = _keep(newest, f"{out_path}/versions", batch_id)
+    before = latest_versions(_earlier(newest, f"{out_path}/versions", batch_id))
+    times = before.select("response_id", F.col("received_at").alias("_before"))
+    newer = newest.join(times, "response_id", "left").where("_before is null or received_at > _before")
+    replaced = before.join(newer.select("response_id"), "response_id", "left_semi")
+    changes = newer.select(*columns, F.lit(1).alias("sign")).unionByName(
+        replaced.select(*columns, F.lit(-1).alias("sign"))
+    )
+    levels = stack_categories(changes, DEMOGRAPHICS, ["wave_id", OUTCOME, "sign"]).where("category is not null")
+    deltas = levels.groupBy("wave_id", "variable", "category").agg(
+        F.sum("sign").alias("n"),
+        F.sum(F.when(F.col(OUTCOME) == 1, F.col("sign")).otherwise(0)).alias("supporters"),
     )
-    state.update((sorted(hashes), sorted(versions)))
-    yield pd.DataFrame([out], columns=[f.name for f in MONITOR_DELTA_SCHEMA.fields])
+    _keep(deltas, f"{out_path}/deltas", batch_id)
 
 
+def read_wave_tallies(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current tallies: the sum of all deltas, levels with no interviews left dropped."""
+    deltas = spark.read.parquet(f"{out_path}/deltas")
+    return deltas.groupBy("wave_id", "variable", "category").agg(
+        F.sum("n").alias("n"), F.sum("supporters").alias("supporters")
+    ).where("n > 0")
+
+
+# Delivery monitor -----------------------------------------------------------------------
 def row_content_hash(columns: list[str]) -> F.Column:
     """A hash of a whole row in which NULL equals NULL and NaN equals NaN.
 
@@ -159,82 +85,69 @@ def row_content_hash(columns: list[str]) -> F.Column:
     return F.sha2(row_json(columns), 256)
 
 
-def delivery_monitor_deltas(deliveries: DataFrame, waves: DataFrame) -> DataFrame:
-    """Per batch, delivery deltas per (wave, source) from a stream of raw deliveries."""
-    flagged = deliveries.join(
-        waves.select("wave_id", "field_end"), "wave_id", "left"
+def update_monitor(batch: DataFrame, waves: DataFrame, out_path: str, batch_id: int) -> None:
+    """Add a batch's deliveries per wave and source, told apart from what came before."""
+    hashed = batch.select(*INTERVIEW, "received_at", row_content_hash(list(RESPONSE_COLUMNS)).alias("row_hash"))
+    version = [*INTERVIEW, "received_at", "row_hash"]
+    delivered = _keep(hashed.groupBy(version).agg(F.count(F.lit(1)).alias("copies")), f"{out_path}/versions", batch_id)
+    earlier = _earlier(delivered, f"{out_path}/versions", batch_id).withColumn("copies", F.lit(0))
+    versions = delivered.unionByName(earlier).groupBy(version).agg(
+        F.sum("copies").alias("copies"), F.min("copies").alias("least")
     )
-    prepared = flagged.select(
-        "wave_id",
-        "panel_source",
-        "response_id",
-        row_content_hash(list(RESPONSE_COLUMNS)).alias("row_hash"),
-        F.unix_micros("received_at").alias("received_us"),
-        F.when(F.col("field_end").isNotNull(), (F.col("received_at") >= F.col("field_end")).cast("long")).alias(
-            "late"
-        ),
+    old, new = F.col("least") == 0, F.col("copies") > 0
+    received = F.col("received_at")
+    interviews = versions.join(waves.select("wave_id", "field_end"), "wave_id", "left").groupBy(INTERVIEW).agg(
+        F.sum("copies").alias("rows"),
+        F.count_if(~old).alias("distinct_rows"),
+        F.max(old).alias("known"),
+        (F.min(received) < F.max(received)).alias("corrected"),
+        F.coalesce(F.min(F.when(old, received)) < F.max(F.when(old, received)), F.lit(False)).alias("was_corrected"),
+        F.sum((received >= F.col("field_end")).cast("bigint") * F.col("copies")).alias("late_rows"),
+        F.min(F.when(new, received)).alias("first_received"),
+        F.max(F.when(new, received)).alias("last_received"),
     )
-    return prepared.groupBy("wave_id", "panel_source", "response_id").applyInPandasWithState(
-        _monitor_update, MONITOR_DELTA_SCHEMA, MONITOR_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    deltas = interviews.where("rows > 0").groupBy("wave_id", "panel_source").agg(
+        F.sum("rows").alias("rows"),
+        F.count_if(~F.col("known")).alias("interviews"),
+        (F.sum("rows") - F.sum("distinct_rows")).alias("exact_copies"),
+        F.count_if(F.col("corrected") & ~F.col("was_corrected")).alias("corrected"),
+        F.sum("late_rows").alias("late_rows"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
     )
+    _keep(deltas, f"{out_path}/deltas", batch_id)
 
 
-def _delta_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
-
-    return write
+def read_delivery_monitor(spark: SparkSession, out_path: str) -> DataFrame:
+    """Deliveries so far per wave and panel source."""
+    deltas = spark.read.parquet(f"{out_path}/deltas")
+    counts = ("rows", "interviews", "exact_copies", "corrected", "late_rows")
+    return deltas.groupBy("wave_id", "panel_source").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+    )
 
 
-def run_delta_stream(
-    deltas: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    writer = deltas.writeStream.foreachBatch(_delta_sink(out_path)).option(
-        "checkpointLocation", checkpoint_dir
-    )
+# Streams ----------------------------------------------------------------------------------
+def _run(update: Callable, deliveries: DataFrame, waves: DataFrame, out_path: str, checkpoint_dir: str,
+         available_now: bool) -> StreamingQuery:
+    writer = deliveries.writeStream.foreachBatch(lambda batch, number: update(batch, waves, out_path, number))
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def run_wave_tallies(spark: SparkSession, source_dir: str, waves: DataFrame, out_path: str, checkpoint_dir: str,
                      max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    deltas = wave_tally_deltas(delivery_stream(spark, source_dir, max_files_per_trigger), waves)
-    return run_delta_stream(deltas, out_path, checkpoint_dir, available_now)
+    """Start the stream that keeps the tallies under `out_path` current."""
+    deliveries = delivery_stream(spark, source_dir, max_files_per_trigger)
+    return _run(update_tallies, deliveries, waves, out_path, checkpoint_dir, available_now)
 
 
 def run_delivery_monitor(spark: SparkSession, source_dir: str, waves: DataFrame, out_path: str,
                          checkpoint_dir: str, max_files_per_trigger: int = 1,
                          available_now: bool = True) -> StreamingQuery:
-    deltas = delivery_monitor_deltas(delivery_stream(spark, source_dir, max_files_per_trigger), waves)
-    return run_delta_stream(deltas, out_path, checkpoint_dir, available_now)
-
-
-def read_wave_tallies(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current tallies: the sum of all deltas, levels with no interviews left dropped."""
-    deltas = spark.read.parquet(out_path)
-    return (
-        deltas.groupBy("wave_id", "variable", "category")
-        .agg(F.sum("d_n").alias("n"), F.sum("d_supporters").alias("supporters"))
-        .where(F.col("n") > 0)
-        .select("wave_id", "variable", "category", F.col("n").cast("long"), F.col("supporters").cast("long"))
-    )
-
-
-def read_delivery_monitor(spark: SparkSession, out_path: str) -> DataFrame:
-    deltas = spark.read.parquet(out_path)
-    return deltas.groupBy("wave_id", "panel_source").agg(
-        F.sum("d_rows").cast("long").alias("rows"),
-        F.sum("d_interviews").cast("long").alias("interviews"),
-        F.sum("d_exact_copies").cast("long").alias("exact_copies"),
-        F.sum("d_corrected").cast("long").alias("corrected"),
-        F.sum("d_late").cast("long").alias("late_rows"),
-        F.timestamp_micros(F.min("first_received_us")).alias("first_received"),
-        F.timestamp_micros(F.max("last_received_us")).alias("last_received"),
-    )
-
+    """Start the stream that keeps the delivery counts under `out_path` current."""
+    deliveries = delivery_stream(spark, source_dir, max_files_per_trigger)
+    return _run(update_monitor, deliveries, waves, out_path, checkpoint_dir, available_now)
