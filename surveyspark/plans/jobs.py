@@ -36,7 +36,7 @@ from surveyspark.operators import (
     weighting,
 )
 from surveyspark.plans.study import WAVE, Study, load_margins, score_known_model
-from surveyspark.session import scratch_path
+from surveyspark.session import save_table, scratch_path
 from surveyspark.sources.tables import Tables
 
 STRESS, CONFIDENCE = "q3_financial_stress", "q4_econ_confidence"
@@ -99,8 +99,8 @@ def draw_panel_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     framed = _frame_with_prob(Tables(spark, tables_dir))
     drawn = sampling.poisson_sample(framed, "incl_prob", "unit_id", out="_u_sel")
     picked = sampling.sample_exact(drawn, SAMPLE_SIZE, "unit_id")
-    return picked.select("unit_id", "listing_key", "area_id", "age", "gender", "educ", "region", "income",
-                         "incl_prob")
+    columns = ["unit_id", "listing_key", "area_id", "age", "gender", "educ", "region", "income", "incl_prob"]
+    return save_table(picked.select(columns), "panel-sample")
 
 
 def expected_sample_size(spark: SparkSession, tables_dir: str) -> DataFrame:
