@@ -48,9 +48,12 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with the digest of the text that they decode to."""
+    """Token ids of every document, with the digest of the text that they decode to.
+
+    The ids are written before they are decoded, so that a task runs one Python process at a time.
+    """
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    decoded = decode(encode(docs, ranks), ranks)
+    decoded = decode(save_table(encode(docs, ranks), "token-ids"), ranks)
     return decoded.select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
