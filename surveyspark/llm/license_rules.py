@@ -7,17 +7,18 @@ from typing import NamedTuple
 
 # label, SPDX identifiers as a pattern, pattern of its names, a keyword that every name contains, and
 # its home on the web as a pattern (or None). More specific licenses stand before general ones.
+# A keyword is a single word, as any blank of a pattern may be a line break.
 LICENSES = (
-    ("agpl-3.0", r"agpl-3\.0(?:-only|-or-later|\+)?", r"(?:gnu )?affero general public license(?:,? v(?:ersion|\.)? ?3(?:\.0)?)?|agpl ?v?3", "agpl|affero", r"gnu\.org/licenses/agpl"),
-    ("lgpl-2.1", r"lgpl-2\.1(?:-only|-or-later|\+)?", r"(?:gnu )?lesser general public license,? v(?:ersion|\.)? ?2\.1|lgpl ?v?2\.1", "lesser|lgpl", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1"),
-    ("lgpl-3.0", r"lgpl-3\.0(?:-only|-or-later|\+)?", r"(?:gnu )?lesser general public license,? v(?:ersion|\.)? ?3(?:\.0)?|lgpl ?v?3", "lesser|lgpl", r"gnu\.org/licenses/lgpl-3\.0"),
-    ("lgpl", r"lgpl", r"(?:gnu )?(?:lesser|library) general public license|lgpl", "lesser|library|lgpl", r"gnu\.org/licenses/lgpl"),
-    ("gpl-2.0", r"gpl-2\.0(?:-only|-or-later|\+)?", r"(?:gnu )?general public license,? v(?:ersion|\.)? ?2(?:\.0)?|gpl ?v?2", "general|gpl", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
-    ("gpl-3.0", r"gpl-3\.0(?:-only|-or-later|\+)?", r"(?:gnu )?general public license,? v(?:ersion|\.)? ?3(?:\.0)?|gpl ?v?3", "general|gpl", r"gnu\.org/licenses/gpl-3\.0"),
+    ("agpl-3.0", r"agpl-3\.0(?:-only|-or-later|\+)?", r"(?:gnu )?affero general public license(?:,? (?:v(?:ersion|\.)? ?)?3(?:\.0)?)?|agpl ?v?3", "agpl|affero", r"gnu\.org/licenses/agpl"),
+    ("lgpl-2.1", r"lgpl-2\.1(?:-only|-or-later|\+)?", r"(?:gnu )?lesser general public license,? (?:v(?:ersion|\.)? ?)?2\.1|lgpl ?v?2\.1", "lesser|lgpl", r"gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1"),
+    ("lgpl-3.0", r"lgpl-3\.0(?:-only|-or-later|\+)?", r"(?:gnu )?lesser general public license,? (?:v(?:ersion|\.)? ?)?3(?:\.0)?|lgpl ?v?3", "lesser|lgpl", r"gnu\.org/licenses/lgpl-3\.0"),
+    ("lgpl", r"lgpl", r"(?:gnu )?(?:lesser|library) general public license|lgpl(?: ?v?2)?", "lesser|library|lgpl", r"gnu\.org/licenses/lgpl"),
+    ("gpl-2.0", r"gpl-2\.0(?:-only|-or-later|\+)?", r"(?:gnu )?general public license,? (?:v(?:ersion|\.)? ?)?2(?:\.0)?|gpl ?v?2", "general|gpl", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
+    ("gpl-3.0", r"gpl-3\.0(?:-only|-or-later|\+)?", r"(?:gnu )?general public license,? (?:v(?:ersion|\.)? ?)?3(?:\.0)?|gpl ?v?3", "general|gpl", r"gnu\.org/licenses/gpl-3\.0"),
     ("gpl", r"gpl", r"gnu general public license|gnu gpl", "gnu", r"gnu\.org/licenses/gpl"),
     ("gfdl", r"gfdl-1\.[1-3](?:-only|-or-later)?", r"gnu free documentation license", "documentation", r"gnu\.org/licenses/fdl"),
-    ("apache-1.1", r"apache-1\.1", r"apache software license,? v(?:ersion|\.)? ?1\.1", "apache", r"apache\.org/licenses/license-1\.1"),
-    ("apache-2.0", r"apache-2\.0", r"apache(?: software)? license,? v(?:ersion|\.)? ?2(?:\.0)?|apache ?2\.0 license", "apache", r"apache\.org/licenses/license-2\.0"),
+    ("apache-1.1", r"apache-1\.1", r"apache software license,? (?:v(?:ersion|\.)? ?)?1\.1", "apache", r"apache\.org/licenses/license-1\.1"),
+    ("apache-2.0", r"apache-2\.0", r"apache(?: software)? license,? (?:v(?:ersion|\.)? ?)?2(?:\.0)?|apache ?2\.0 license", "apache", r"apache\.org/licenses/license-2\.0"),
     ("apache", r"apache", r"apache(?: software)? license", "apache", r"apache\.org/licenses"),
     ("mit-0", r"mit-0", r"mit no attribution(?: license)?", "attribution", None),
     ("mit", r"mit", r"(?:the )?(?:mit|expat) license", "license", r"opensource\.org/licenses?/mit"),
@@ -27,11 +28,11 @@ LICENSES = (
     ("0bsd", r"0bsd", r"(?:bsd zero clause|zero-clause bsd)(?: license)?", "bsd", r"opensource\.org/licenses?/0bsd"),
     ("bsd", r"bsd", r"bsd(?:-style)? license", "bsd", None),
     ("isc", r"isc", r"isc license", "isc", r"opensource\.org/licenses?/isc"),
-    ("mpl-1.1", r"mpl-1\.1", r"mozilla public license,? v(?:ersion|\.)? ?1\.1", "mozilla", r"mozilla\.org/mpl/1\.1"),
-    ("mpl-2.0", r"mpl-2\.0", r"mozilla public license,? v(?:ersion|\.)? ?2(?:\.0)?", "mozilla", r"mozilla\.org/mpl/2\.0"),
+    ("mpl-1.1", r"mpl-1\.1", r"mozilla public license,? (?:v(?:ersion|\.)? ?)?1\.1", "mozilla", r"mozilla\.org/mpl/1\.1"),
+    ("mpl-2.0", r"mpl-2\.0", r"mozilla public license,? (?:v(?:ersion|\.)? ?)?2(?:\.0)?", "mozilla", r"mozilla\.org/mpl/2\.0"),
     ("mpl", r"mpl", r"mozilla public license", "mozilla", r"mozilla\.org/mpl"),
-    ("epl-1.0", r"epl-1\.0", r"eclipse public license(?: -)?,? v(?:ersion|\.)? ?1(?:\.0)?", "eclipse", r"eclipse\.org/legal/epl-v10"),
-    ("epl-2.0", r"epl-2\.0", r"eclipse public license(?: -)?,? v(?:ersion|\.)? ?2(?:\.0)?", "eclipse", r"eclipse\.org/legal/epl-(?:v20|2\.0)"),
+    ("epl-1.0", r"epl-1\.0", r"eclipse public license(?: -)?,? (?:v(?:ersion|\.)? ?)?1(?:\.0)?", "eclipse", r"eclipse\.org/legal/epl-v10"),
+    ("epl-2.0", r"epl-2\.0", r"eclipse public license(?: -)?,? (?:v(?:ersion|\.)? ?)?2(?:\.0)?", "eclipse", r"eclipse\.org/legal/epl-(?:v20|2\.0)"),
     ("epl", r"epl", r"eclipse public license", "eclipse", r"eclipse\.org/legal/epl"),
     ("eupl", r"eupl-1\.[12]", r"european union public licen[cs]e", "european", r"joinup\.ec\.europa\.eu/.{0,40}eupl"),
     ("cddl", r"cddl-1\.[01]", r"common development and distribution license", "distribution", r"opensource\.org/licenses?/cddl"),
@@ -50,11 +51,11 @@ LICENSES = (
     ("odc-by", r"odc-by-1\.0", r"open data commons attribution license", "commons", r"opendatacommons\.org/licenses/by"),
     ("pddl", r"pddl-1\.0", r"public domain dedication and licen[cs]e", "dedication", r"opendatacommons\.org/licenses/pddl"),
     ("cc0", r"cc0-1\.0", r"cc0(?: 1\.0)?(?: universal)?|creative commons zero", "cc0|zero", r"creativecommons\.org/publicdomain/zero"),
-    ("cc-by-nc-nd", r"cc-by-nc-nd-[1-4]\.[05]", r"cc[ -]by-nc-nd|attribution-noncommercial-noderiv(?:ative)?s", "-nd|noderiv", r"creativecommons\.org/licenses/by-nc-nd"),
-    ("cc-by-nc-sa", r"cc-by-nc-sa-[1-4]\.[05]", r"cc[ -]by-nc-sa|attribution-noncommercial-sharealike", "-sa|sharealike", r"creativecommons\.org/licenses/by-nc-sa"),
-    ("cc-by-nc", r"cc-by-nc-[1-4]\.[05]", r"cc[ -]by-nc|attribution-noncommercial", "-nc|noncommercial", r"creativecommons\.org/licenses/by-nc/"),
-    ("cc-by-nd", r"cc-by-nd-[1-4]\.[05]", r"cc[ -]by-nd|attribution-noderiv(?:ative)?s", "-nd|noderiv", r"creativecommons\.org/licenses/by-nd"),
-    ("cc-by-sa", r"cc-by-sa-[1-4]\.[05]", r"cc[ -]by-sa|attribution-sharealike", "-sa|sharealike", r"creativecommons\.org/licenses/by-sa"),
+    ("cc-by-nc-nd", r"cc-by-nc-nd-[1-4]\.[05]", r"cc(?: |-)by-nc-nd|attribution-noncommercial-noderiv(?:ative)?s", "-nd|noderiv", r"creativecommons\.org/licenses/by-nc-nd"),
+    ("cc-by-nc-sa", r"cc-by-nc-sa-[1-4]\.[05]", r"cc(?: |-)by-nc-sa|attribution-noncommercial-sharealike", "-sa|sharealike", r"creativecommons\.org/licenses/by-nc-sa"),
+    ("cc-by-nc", r"cc-by-nc-[1-4]\.[05]", r"cc(?: |-)by-nc|attribution-noncommercial", "-nc|noncommercial", r"creativecommons\.org/licenses/by-nc/"),
+    ("cc-by-nd", r"cc-by-nd-[1-4]\.[05]", r"cc(?: |-)by-nd|attribution-noderiv(?:ative)?s", "-nd|noderiv", r"creativecommons\.org/licenses/by-nd"),
+    ("cc-by-sa", r"cc-by-sa-[1-4]\.[05]", r"cc(?: |-)by-sa|attribution-sharealike", "-sa|sharealike", r"creativecommons\.org/licenses/by-sa"),
     ("cc-by", r"cc-by-[1-4]\.[05]", r"creative commons attribution(?: [1-4]\.[05])?(?: international)?(?: license)?", "commons", r"creativecommons\.org/licenses/by/"),
     ("ms-pl", r"ms-pl", r"microsoft public license", "microsoft", None),
     ("ms-rl", r"ms-rl", r"microsoft reciprocal license", "microsoft", None),
@@ -69,11 +70,11 @@ LICENSES = (
 
 # What a license of which no name was found says about itself.
 PHRASES = (
-    ("mit", "permission is hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("isc", "permission to use, copy", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose"),
-    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms, with or without modification"),
-    ("zlib", "express or implied warranty", r"provided ['\"]?as-is['\"]?, without any express or implied warranty"),
-    ("proprietary", "all rights reserved", r"\ball rights reserved\b"),
+    ("mit", "hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("isc", "permission", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms, with or without modification"),
+    ("zlib", "warranty", r"provided ['\"]?as-is['\"]?, without any express or implied warranty"),
+    ("proprietary", "reserved", r"\ball rights reserved\b"),
 )
 
 
@@ -88,7 +89,7 @@ class Rule(NamedTuple):
 
 
 def _rule(label: str, priority: int, confidence: float, keywords: str, pattern: str) -> Rule:
-    spaced = pattern.replace(" ", r"\s{1,8}")
+    spaced = pattern.replace(" ?", r"\s{0,8}").replace(" ", r"\s{1,8}")
     return Rule(label, priority, confidence, tuple(keywords.split("|")), re.compile(rf"(?<![a-z0-9]){spaced}(?![a-z0-9])"))
 
 
@@ -100,7 +101,7 @@ def license_rules() -> tuple[Rule, ...]:
         rules.append(_rule(label, 1, 0.95, keywords, rf"(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of (?:the )?)?(?:{names})"))
         rules.append(_rule(label, 1, 0.95, "license|licence", rf"licen[cs]e['\"]? ?[:=] ?['\"]?(?:{spdx})"))
         if home:
-            rules.append(_rule(label, 2, 0.9, "org/|com/|net|eu/|co/", rf"(?:https?://)?(?:www\.)?(?:{home})"))
+            rules.append(_rule(label, 2, 0.9, ".org|com/|net|eu/|co/", rf"(?:https?://)?(?:www\.)?(?:{home})"))
         rules.append(_rule(label, 3, 0.8, keywords, rf"(?:{names})"))
     for label, keyword, pattern in PHRASES:
         rules.append(_rule(label, 4, 0.3 if label == "proprietary" else 0.7, keyword, pattern))
