@@ -22,9 +22,22 @@ _ADDRESS = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _USER_URL = re.compile(r"://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-_ACCOUNT = re.compile(r"[\s:#=]{1,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+_ACCOUNT_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+_ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _SCHEMES = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,19}$")
 _ACCOUNT_CUES = ("iban", "IBAN", "Iban", "account", "Account", "ACCOUNT")
+_ACCOUNT_REACH = 100  # characters after a cue in which an account may begin
+_ACCOUNT_COUNTRIES = {  # by the length of their accounts
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT_OF = {
+    country: re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{size // 4 - 1}}} ?[A-Z0-9]{{{size % 4}}}(?<! )(?![A-Za-z0-9])")
+    for size, countries in _ACCOUNT_COUNTRIES.items()
+    for country in countries.split()
+}
 
 
 @lru_cache(1)
@@ -86,11 +99,24 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
             scheme = _SCHEMES.search(text, max(0, at - 20, done[4]), at)
             if scheme and (match := _USER_URL.match(text, at)):
                 take(4, scheme.start(), match.end(), True)
-        elif at >= done[5] and (match := _ACCOUNT.match(text, last + 1)):
-            take(5, match.start(1), match.end(1), _iban(match[1].replace(" ", "")))
+        elif at >= done[5] and (account := _account_after(text, last + 1)):
+            take(5, *account, True)
     return sorted(spans)
 
 
+def _account_after(text: str, cue_end: int) -> tuple[int, int] | None:
+    """The first account that begins within reach of a cue and passes its check digits.
+
+    Words such as "number" or "is" may stand between. The country tells where an account ends, as
+    capitals or figures that follow it look like more groups of it.
+    """
+    for begin in _ACCOUNT_START.finditer(text, cue_end, cue_end + _ACCOUNT_REACH + 4):
+        match = _ACCOUNT_OF.get(begin[0][:2], _ACCOUNT).match(text, begin.start())
+        if match and _iban(match[0].replace(" ", "")):
+            return match.span()
+    return None
+
+
 def _run_end(text: str, at: int) -> int:
     while at < len(text) and text[at] in _DIGITS:
         at += 1
