@@ -20,9 +20,13 @@ LEAST_KNOWN = 0.5
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without a letter, or with mostly letters that no language of the corpus has.
 
-    A missing language label is filled with the one found.
+    A missing language label is filled with the one found. Without any labelled text to learn from,
+    every text with a letter stays.
     """
-    found = identify_languages(docs, language_samples(docs), carry=[c for c in docs.columns if c != "doc_id"])
+    samples = language_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, samples, carry=[c for c in docs.columns if c != "doc_id"])
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= LEAST_KNOWN))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

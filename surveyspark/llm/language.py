@@ -7,7 +7,6 @@ sample, the better it explains the text.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,9 +20,10 @@ from surveyspark.llm.batches import small_batches, worker_model
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 120  # texts per language that the sample draws on
 PASSAGE_CHARS = 500  # of each of them
-LETTERS = 200  # most frequent letters that are told apart
 SEGMENT = 256  # letters parsed without a new start
 _ROWS = 512
+_STEP = 7919  # between the places tried for a state's row; odd, so that it reaches all of them
+_TRIES = 1000  # before a row gets a place of its own
 
 Samples = tuple[tuple[str, str], ...]
 
@@ -121,7 +121,7 @@ def _encode(text: str | None, classes: np.ndarray) -> np.ndarray:
     return codes[~repeated]
 
 
-def _phrases(codes: list[np.ndarray], machines: np.ndarray) -> np.ndarray:
+def _phrases(codes: list[np.ndarray], machines: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Number of phrases per text (row) and language (column)."""
     sizes = np.array([len(c) for c in codes])
     owner = np.repeat(np.arange(len(codes)), -(-sizes // SEGMENT))
@@ -133,39 +133,46 @@ def _phrases(codes: list[np.ndarray], machines: np.ndarray) -> np.ndarray:
     flat = np.concatenate(codes) if codes else np.zeros(0, np.int64)
     running = np.searchsorted(-lengths, -np.arange(1, SEGMENT + 1), "right")
     counts = np.zeros((len(codes), len(machines)), np.int64)
-    for lang, machine in enumerate(machines):
+    for lang, (moves, owners) in enumerate(machines):
         state = np.zeros(len(starts), np.int32)
         ended = np.ones(len(starts), np.int64)  # the phrase that the end of the segment cuts off
         for step in range(SEGMENT):
             n = running[step]
             if not n:
                 break
-            move = machine[state[:n] + flat[starts[:n] + step]]
+            letter = flat[starts[:n] + step]
+            at = state[:n] + letter
+            move = np.where(owners[at] == state[:n], moves[at], moves[letter] + 1)
             ended[:n] += move & 3
             state[:n] = move >> 2
         np.add.at(counts[:, lang], owner, ended)
     return counts
 
 
-def _machines(samples: Samples) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Letter classes, one parsing table per language, and the bits that one phrase costs in each."""
-    frequent = Counter(c for _, text in samples for c in text.lower() if c.isalpha()).most_common(LETTERS)
-    place = {c: i + 1 for i, (c, _) in enumerate(frequent)}
+def _machines(samples: Samples) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Letter classes, one parsing table per language, and the bits that one phrase costs in each.
+
+    Every letter of any sample is a class of its own; all others share the last one.
+    """
+    letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})
+    place = {c: i + 1 for i, c in enumerate(letters)}
     other = len(place) + 1
     classes = np.zeros(0x110000, np.int32)
     for code in range(0x110000):
         char = chr(code)
         if char.isalpha():
-            classes[code] = place.get(char.lower(), other)
+            classes[code] = place.get(char.lower()[0], other)
     encoded = [_encode(text, classes) for _, text in samples]
     return classes, [_parsing_table(e, other + 1) for e in encoded], np.log2([len(e) + 2 for e in encoded])
 
 
-def _parsing_table(sample: np.ndarray, width: int) -> np.ndarray:
-    """The suffix automaton of `sample` as a flat table over (state, letter).
+def _parsing_table(sample: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix automaton of `sample` as (moves, owners), two flat tables over state + letter.
 
-    An entry holds the next state's row times 4, plus the phrases that end before the move: where
-    no longer match exists, the phrase ends and the letter begins the next one.
+    A move holds the next state times 4, plus the phrases that end before it. The rows of all states
+    lie interleaved, as most have a single letter; `owners` tells whose an entry is. Where a state
+    has no entry for a letter, the phrase ends and the letter begins the next one by the move of
+    state 0, which has all letters.
     """
     follow: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -192,12 +199,26 @@ def _parsing_table(sample: np.ndarray, width: int) -> np.ndarray:
                 to = split
             link[new] = to
         last = new
-    begin = np.full(width, 1, np.int32)  # a letter that the sample lacks is a phrase of its own
-    for letter, to in follow[0].items():
-        begin[letter] = to * width * 4
-    table = np.tile(begin + 1, len(follow)).reshape(len(follow), width)
-    table[0] = begin
-    for state, moves in enumerate(follow):
-        if state and moves:
-            table[state, list(moves)] = np.fromiter(moves.values(), np.int32) * (width * 4)
-    return table.ravel()
+    size = 1 << (2 * sum(map(len, follow)) + width).bit_length()
+    taken, rows = bytearray(size + width), bytearray(size + width)
+    taken[:width], rows[0] = b"\1" * width, 1
+    place, at = [0] * len(follow), 0
+    for state in sorted(range(1, len(follow)), key=lambda s: -len(follow[s])):
+        for _ in range(_TRIES):
+            if not rows[at] and not any(taken[at + letter] for letter in follow[state]):
+                break
+            at = (at + _STEP) % size
+        else:
+            at = len(taken)
+            taken.extend(bytes(width))
+            rows.extend(bytes(width))
+        place[state], rows[at] = at, 1
+        for letter in follow[state]:
+            taken[at + letter] = 1
+    moves, owners = np.zeros(len(taken) + width, np.int32), np.full(len(taken) + width, -1, np.int32)
+    moves[:width], owners[:width] = 1, 0  # a letter that the sample lacks is a phrase of its own
+    for state, found in enumerate(follow):
+        for letter, to in found.items():
+            moves[place[state] + letter] = place[to] * 4
+            owners[place[state] + letter] = place[state]
+    return moves, owners

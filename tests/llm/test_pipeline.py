@@ -1,4 +1,7 @@
 import hashlib
+import random
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from surveyspark.llm.mixing import mixing_plan
@@ -29,3 +32,23 @@ def test_stages_take_odd_and_empty_tables(spark, sf001, odd_texts):
             docs = corpus_pipeline.save_table(stage(spark, docs, sf001), "stage")
         assert "tokens" in docs.columns
         docs.count()
+
+
+def test_languages_with_many_letters_stay(spark, sf001, documents):
+    """The texts are made up: random words of 3,000 ideographs and of 2,000 syllables, beside real letters."""
+    draw = random.Random(5)
+    made = []
+    for lang, first, letters in (("zh", 0x4E00, 3000), ("ko", 0xAC00, 2000)):
+        words = ["".join(chr(first + draw.randrange(letters)) for _ in range(3)) for _ in range(5000)]
+        made += [(lang, "".join(draw.choices(words, k=150))) for _ in range(200)]
+    rows = [(10_000_000 + i, text, lang if i % 10 else None) for i, (lang, text) in enumerate(made)]
+    docs = documents.select("doc_id", "text", "lang").unionAll(spark.createDataFrame(rows, "a bigint, b string, c string"))
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.drop_unknown_languages(spark, docs, sf001).collect()}
+    assert [kept.get(10_000_000 + i) for i in range(len(made))] == [lang for lang, _ in made]
+
+
+def test_texts_stay_when_no_language_is_labelled(spark, sf001, documents, odd_texts):
+    columns = ["doc_id", "text"]
+    docs = documents.select(columns).unionAll(odd_texts.selectExpr("-doc_id", "text")).withColumn("lang", F.lit(None).cast("string"))
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_unknown_languages(spark, docs, sf001).collect()}
+    assert kept == {r["doc_id"] for r in docs.collect() if any(c.isalpha() for c in r["text"] or "")}
