@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.llm.byte_pairs import decode, encode, read_ranks
+from surveyspark.llm.conversations import repair_conversations
 from surveyspark.llm.embedding_duplicates import embedding_duplicates
 from surveyspark.llm.exact_duplicates import exact_duplicates
 from surveyspark.llm.language import identify_languages, language_samples
 from surveyspark.llm.licenses import find_licenses
+from surveyspark.llm.line_duplicates import drop_repeated_lines
 from surveyspark.llm.mixing import mixing_plan
 from surveyspark.llm.near_duplicates import near_duplicates
 from surveyspark.llm.personal_data import BASE_KINDS, KINDS, find_personal_data
 from surveyspark.llm.secrets import DETECTORS, LIVE, find_secrets
+from surveyspark.llm.spelling import spelling_variants, word_counts
 from surveyspark.llm.web_archives import read_archives, write_archives
 
 
@@ -123,3 +126,30 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(_listed(base, list(KINDS)), 256).alias("base_sha256"),
         _listed(F.col("spans"), list(KINDS)).alias("spans"),
     )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many of them at least ten documents share, and a digest of the rest."""
+    found = drop_repeated_lines(_table(spark, tables_dir, "documents"), least_docs=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """Every word of the documents with the usual form that it is probably a misspelling of."""
+    return spelling_variants(word_counts(docs, least_chars=7, least_count=2), least_ratio=10)
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns of all `conversations` (conv_id), also those without turns."""
+    plans, repaired = repair_conversations(turns)
+    line = F.struct("position", F.concat("role", F.lit(":"), "text").alias("line"))
+    lines = F.transform(F.array_sort(F.collect_list(line)), lambda t: t["line"])
+    digests = repaired.groupBy("id").agg(F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"))
+    found = plans.drop("repaired").join(digests, "id", "left").withColumnRenamed("id", "conv_id")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
