@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import base64
-import secrets
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +46,9 @@ def encode(
     The ids are those of encoding the text in one go, without special tokens. Texts above
     `chunk_chars` are cut into chunks that overlap and are split into pre-tokens in parallel. Once
     two neighbours share a pre-token start in their overlap they agree from there on, so the text
-    is stitched there and its pieces are encoded in parallel. Where no start is shared (say, one word
-    longer than the overlap) the text is encoded whole. A null text counts as empty and has no
+    is stitched there and its pieces are encoded in parallel. A start after white space is no place to
+    stitch, since the white space would split differently at the end of a piece. Where no start is
+    left (say, in one word longer than the overlap) the text is encoded whole. A null text counts as empty and has no
     token. Repeated rows and ids are encoded row by row; an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -93,12 +94,16 @@ def _encode_rows(rows: DataFrame, ranks, pattern: str, between: str = "") -> Dat
 
 
 def _cut(texts: DataFrame, size: int, overlap: int) -> DataFrame:
-    """Overlapping chunks of long texts. `row` tells apart rows that have the same id."""
+    """Overlapping chunks of long texts. `row` tells apart rows that have the same id.
+
+    It follows from the row's place in the table, so a repeated task numbers its rows alike.
+    """
 
     def run(batches):
+        row = (TaskContext.get().partitionId() << 40) - 1
         for batch in batches:
             for key, text in zip(batch.column("id"), batch.column("text")):
-                text, row = text.as_py(), secrets.randbits(63)
+                text, row = text.as_py(), row + 1
                 for chunk, at in enumerate(range(0, len(text), size)):
                     piece = text[at : at + size + overlap]
                     yield pa.RecordBatch.from_arrays(
@@ -121,7 +126,8 @@ def _split_points(chunks: DataFrame, pattern: str, size: int, overlap: int) -> D
         for batch in batches:
             starts, ends = [], []
             for at, text in zip(batch.column("offset").to_pylist(), batch.column("text").to_pylist()):
-                found = np.fromiter((m.start() for m in split.finditer(text)), np.int64)
+                found = (m.start() for m in split.finditer(text))
+                found = np.fromiter((a for a in found if a and not text[a - 1].isspace()), np.int64)
                 starts.append((found[found < overlap] + at).tolist())
                 ends.append((found[found >= size] + at).tolist())
             kind = pa.list_(pa.int32())

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyspark.llm.graph import connected_components
+from surveyspark.llm.graph import connected_components, smallest_reachable
 from surveyspark.session import save_table
 
-TABLES = 14
-BITS = 11
+BUCKET_ROWS = 256
 BLOCK_ROWS = 1024
+MISSED = 1e-4
 
 
 def embedding_duplicates(
@@ -29,8 +31,8 @@ def embedding_duplicates(
     the smallest id reachable by links; kept marks the row that carries it. A row links with
     nothing when its label or vector is null, or the vector is empty, all zeros or holds a
     null, NaN or infinity. Ids must be unique and not null; other columns are ignored; an empty
-    table gives an empty result. No false link is reported. A pair exactly at the default
-    threshold shares no table with a probability of about 0.04%.
+    table gives an empty result. No false link is reported, and a pair exactly at the threshold is
+    missed with a probability of at most `MISSED`.
     """
     x = F.col("vector")
     rows = vectors.select(
@@ -43,7 +45,8 @@ def embedding_duplicates(
     # Equal vectors are linked for certain; one of each stands for all its copies.
     classes = usable.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     classes = save_table(classes, "distinct-vectors")
-    found = save_table(_compare(_buckets(classes), cosine), "vector-links")
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    found = save_table(_compare(_buckets(classes, *hash_shape(largest, cosine)), cosine), "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     component = connected_components(found.select("id", "root")).withColumnRenamed("component", "smallest")
     members = classes.withColumnRenamed("first", "id").join(counts, "id", "left").join(component, "id", "left").select(
@@ -62,15 +65,27 @@ def embedding_duplicates(
     )
 
 
-def _signatures(matrix: np.ndarray) -> np.ndarray:
-    """For each vector and table, the signs of its projections on random directions, as one integer."""
-    planes = np.random.default_rng(11).standard_normal((matrix.shape[1], TABLES * BITS))
-    signs = (matrix @ planes > 0).reshape(len(matrix), TABLES, BITS)
-    return (signs << np.arange(BITS)).sum(axis=2).astype(np.int32)
+def hash_shape(rows: int, cosine: float) -> tuple[int, int]:
+    """(tables, bits): signs per table so that `rows` fall into buckets of about `BUCKET_ROWS`, and enough tables.
+
+    Two vectors at the angle t lie on the same side of a random plane with a probability of 1 - t / pi.
+    """
+    bits = max(1, math.ceil(math.log2(max(1, rows / BUCKET_ROWS))))
+    together = (1 - math.acos(cosine) / math.pi) ** bits
+    return (math.ceil(math.log(MISSED) / math.log1p(-together)) if together < 1 else 1), bits
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix, scaled to length 1."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)  # keeps squares of extreme values finite
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """Each vector once per table and pair of blocks: (bucket, tbl, i, j, at, id, copies, vector).
+def _buckets(classes: DataFrame, tables: int, bits: int) -> DataFrame:
+    """Each vector once per table and pair of blocks: (bucket, tbl, i, j, at, id, copies, signs, vector).
 
     A bucket with many vectors is cut into blocks, and each pair of blocks is one group, so a
     group never exceeds two blocks.
@@ -78,58 +93,50 @@ def _buckets(classes: DataFrame) -> DataFrame:
 
     def sign(batches):
         for batch in batches:
-            vectors = batch.column("vector").to_pylist()
-            sizes = np.array([len(v) for v in vectors])
-            signatures = np.zeros((len(vectors), TABLES), np.int32)
+            vectors = batch.column("vector")
+            sizes = vectors.value_lengths().to_numpy()
+            signatures = np.zeros((len(vectors), tables), np.int32)
             for size in np.unique(sizes):
+                planes = np.random.default_rng(11).standard_normal((size, tables * bits))
                 of_size = np.flatnonzero(sizes == size)
-                signatures[of_size] = _signatures(np.array([vectors[i] for i in of_size], float))
+                signs = (_matrix(vectors.take(pa.array(of_size))) @ planes > 0).reshape(-1, tables, bits)
+                signatures[of_size] = (signs << np.arange(bits)).sum(axis=2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("first"), pa.array(list(signatures), pa.list_(pa.int32()))], names=["first", "signs"]
+                [*batch.columns, pa.array(list(signatures), pa.list_(pa.int32()))], names=[*batch.schema.names, "signs"]
             )
 
-    signed = save_table(classes.select("first", "vector").mapInArrow(sign, "first bigint, signs array<int>"), "signs")
-    placed = classes.join(signed, "first").select(
-        F.col("first").alias("id"), "copies", "vector", "label", "signs", F.posexplode("signs").alias("tbl", "sign")
-    )
-    bucket = F.xxhash64("label", F.size("vector"), "tbl", "sign")
-    placed = placed.withColumn("bucket", bucket)
-    sizes = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"),
-                                         F.count(F.lit(1)).alias("size")).where("size > 1")
-    placed = placed.join(sizes, "bucket").withColumn("at", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in classes.schema)
+    signed = save_table(classes.mapInArrow(sign, f"{kinds}, signs array<int>"), "vector-signs")
+    placed = signed.select("*", F.posexplode("signs").alias("tbl", "sign")).withColumnRenamed("first", "id")
+    placed = placed.withColumn("bucket", F.xxhash64("label", F.size("vector"), "tbl", "sign"))
+    sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    placed = placed.join(sizes, "bucket").withColumn("blocks", F.ceil(F.col("size") / BLOCK_ROWS).cast("int"))
+    placed = placed.withColumn("at", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return placed.select(
         "bucket", "tbl", F.least("at", "other").alias("i"), F.greatest("at", "other").alias("j"),
-        "at", "id", "copies", "signs", "label", "vector",
+        "at", "id", "copies", "signs", "vector",
     )
 
 
 def _compare(rows: DataFrame, cosine: float) -> DataFrame:
-    """Exact cosines inside each group: (id, links, root). A pair counts in its first common table only."""
+    """Exact cosines inside each group: (id, links, root). A pair counts in its first common table only.
+
+    root is the smallest id that a vector reaches by the links inside its group.
+    """
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         _, tbl, i, j = (k.as_py() for k in key)
-        ids = table.column("id").to_numpy()
-        order = np.argsort(ids, kind="stable")
-        ids = ids[order]
-        at = table.column("at").to_numpy()[order]
-        copies = table.column("copies").to_numpy()[order]
-        signs = np.array(table.column("signs").to_pylist(), np.int32)[order]
-        matrix = np.array(table.column("vector").to_pylist(), float)[order]
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)  # keeps squares of extreme values finite
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        ids, at, copies = (table.column(c).to_numpy() for c in ("id", "at", "copies"))
+        signs = table.column("signs").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        matrix = _matrix(table.column("vector"))
         linked = matrix @ matrix.T >= cosine
         np.fill_diagonal(linked, False)
-        if i != j:
-            linked &= at[:, None] != at[None]
         a, b = np.nonzero(linked)
-        first = ~(signs[a, :tbl] == signs[b, :tbl]).any(axis=1)
-        a, b = a[first], b[first]
-        links = np.zeros(len(ids), np.int64)
-        np.add.at(links, a, copies[b])
-        root = ids.copy()
-        np.minimum.at(root, a, ids[b])
-        some = links > 0
+        new = ~(signs[a, :tbl] == signs[b, :tbl]).any(axis=1) & ((i == j) | (at[a] != at[b]))
+        links = np.bincount(a[new], copies[b[new]], len(ids)).astype(np.int64)
+        root = smallest_reachable(linked, ids) if len(a) else ids
+        some = (links > 0) | (root != ids)
         return pa.table({"id": ids[some], "links": links[some], "root": root[some]})
 
     return rows.groupBy("bucket", "tbl", "i", "j").applyInArrow(compare, "id bigint, links bigint, root bigint")

@@ -1,7 +1,8 @@
-"""Connected components of a link table, as a distributed job."""
+"""Connected components: of a link table, as a distributed job, and of the rows of one group."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +56,14 @@ def _fingerprint(edges: DataFrame) -> tuple:
     """Row count and an order-free sum of row hashes; equal tables give equal values."""
     row_hash = F.xxhash64("hi", "lo").cast("decimal(38,0)")
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(row_hash)).first())
+
+
+def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Smallest id that each row reaches through a symmetric boolean link matrix."""
+    root = ids.copy()
+    while True:
+        near = np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1)
+        near = np.minimum(near, root)
+        if (near == root).all():
+            return root
+        root = near

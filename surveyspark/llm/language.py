@@ -7,6 +7,7 @@ sample, the better it explains the text.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
@@ -38,8 +39,8 @@ def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     rows = rows.where(F.length("text") > 0).withColumn("draw", F.xxhash64("text"))
     order = Window.partitionBy("lang").orderBy("draw")
-    drawn = rows.select("lang", "draw").withColumn("rank", F.dense_rank().over(order))
-    drawn = drawn.where(F.col("rank") <= SAMPLE_TEXTS).select("lang", "draw").distinct()
+    drawn = rows.select("lang", "draw").distinct().withColumn("rank", F.row_number().over(order))
+    drawn = drawn.where(F.col("rank") <= SAMPLE_TEXTS).select("lang", "draw")
     passages = rows.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "draw").agg(
         F.min(F.substring("text", 1, PASSAGE_CHARS)).alias("passage")
     )
@@ -75,8 +76,8 @@ def identify_languages(
     lang_pred is the language whose sample explains the whole text in the fewest weighted
     phrases; the alphabetically first wins ties. It is `und` for a null text or one without a
     letter, and when there is no sample. score, 0 to 1, is the share by which the
-    runner-up needs more (1 with a single language). known is the share of letters that occur in
-    the samples. Repeated rows are judged alike; an empty table gives an empty result.
+    runner-up needs more (1 with a single language). known is the share of letters whose script
+    occurs in the samples. Repeated rows are judged alike; an empty table gives an empty result.
     """
     kept = [id_col, *carry]
     added = {"lang_pred": StringType(), "score": DoubleType(), "known": DoubleType()}
@@ -152,18 +153,24 @@ def _phrases(codes: list[np.ndarray], machines: list[tuple[np.ndarray, np.ndarra
 def _machines(samples: Samples) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
     """Letter classes, one parsing table per language, and the bits that one phrase costs in each.
 
-    Every letter of any sample is a class of its own; all others share the last one.
+    Every letter of any sample is a class of its own. The others share two: one for those of the
+    samples' scripts and, as the last, one for those of other scripts.
     """
     letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})
     place = {c: i + 1 for i, c in enumerate(letters)}
-    other = len(place) + 1
+    other, scripts = len(place) + 1, {_script(c) for c in letters}
     classes = np.zeros(0x110000, np.int32)
     for code in range(0x110000):
         char = chr(code)
         if char.isalpha():
-            classes[code] = place.get(char.lower()[0], other)
+            classes[code] = place.get(char.lower()[0]) or other + (_script(char) not in scripts)
     encoded = [_encode(text, classes) for _, text in samples]
-    return classes, [_parsing_table(e, other + 1) for e in encoded], np.log2([len(e) + 2 for e in encoded])
+    return classes, [_parsing_table(e, other + 2) for e in encoded], np.log2([len(e) + 2 for e in encoded])
+
+
+def _script(letter: str) -> str:
+    """The script that a letter's Unicode name begins with, such as LATIN or HANGUL."""
+    return unicodedata.name(letter, "").partition(" ")[0]
 
 
 def _parsing_table(sample: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -63,9 +65,13 @@ def detect(text: str) -> list[tuple[int, int, Rule]]:
     opened = {number for _, (_, numbers) in keywords.iter(text) for number in numbers}
     accepted: list[tuple[int, int, Rule]] = []
     for number in sorted(opened, key=lambda n: (rules[n].priority, n)):
+        # Matches of one rule never overlap, so only earlier rules' matches can contain them.
+        starts = sorted(a for a, _, _ in accepted)
+        reach = list(accumulate((b for _, b, _ in sorted(accepted, key=lambda m: m[:2])), max))
         for match in rules[number].pattern.finditer(text):
             start, end = match.span()
-            if not any(a <= start and end <= b for a, b, _ in accepted):
+            before = bisect_right(starts, start)
+            if not before or reach[before - 1] < end:
                 accepted.append((start, end, rules[number]))
     return accepted
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from surveyspark.session import save_table
 
 WORD = r"[^\x20\x09-\x0D]+"
+DRAW_BINS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -58,24 +59,57 @@ def mixing_plan(
     """`docs` with size, source_size, target and copies, how often the mix takes each document.
 
     A source's repetition rate is target / source_size. Each document is taken floor(rate) times,
-    and once more with a probability equal to the fraction, drawn from a hash of its id and
-    `seed`; reruns agree on any cluster. Null texts have size 0. A source without words has
-    rate 0. Rows with equal ids share their draw. Existing columns with the names of the new
-    ones are replaced. An empty table gives an empty result.
+    and once more with a probability equal to the fraction: when its draw, a hash of its id and
+    `seed`, is below the fraction. Where a source has few, long documents, such draws alone
+    could miss its target widely, so the fraction gives way to the draw up to which the
+    documents' words come nearest to the target. Reruns agree on any cluster. Null texts have
+    size 0. A source without words has rate 0. Rows with equal ids share their draw.
+    Existing columns with the names of the new ones are replaced. An empty table gives an empty result.
     """
     added = ["size", "source_size", "target", "copies"]
-    sized = docs.drop(*[c for c in added if c not in (id_col, text_col, source_col)])
-    sized = sized.withColumn("size", word_count(F.col(text_col)))
-    targets = save_table(source_targets(sized, weights, share, most, source_col), "source-targets")
-    targets = targets.withColumnRenamed("source", "_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(f"mix {seed}")), 11) * F.lit(2.0**-53)
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("bigint")
-    joined = sized.join(targets, sized[source_col].eqNullSafe(targets["_source"]))
-    return joined.withColumn("copies", copies).drop("_source")
+    size = word_count(F.col(text_col))
+    sizes = save_table(docs.select(F.col(source_col).alias("source"), size.alias("size"), draw.alias("draw")), "text-sizes")
+    targets = source_targets(sizes, weights, share, most)
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    targets = save_table(targets.withColumn("whole", F.floor(rate)), "source-targets")
+    limits = save_table(_with_draw_limits(targets, sizes).withColumnRenamed("source", "_source"), "draw-limits")
+    sized = docs.drop(*[c for c in added if c not in (id_col, text_col, source_col)]).withColumn("size", size)
+    joined = sized.join(limits, sized[source_col].eqNullSafe(limits["_source"]))
+    return joined.withColumn("copies", F.col("whole") + (draw < F.col("limit")).cast("bigint")).drop("_source", "whole", "limit")
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def _with_draw_limits(targets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """`targets` with `limit`: documents whose draw is below it are taken once more.
+
+    The words of each source are added up in `DRAW_BINS` ranges of draws. Only in the range in which
+    its target is reached are documents put in order.
+    """
+    binned = sizes.withColumn("bin", F.floor(F.col("draw") * DRAW_BINS))
+    upward = Window.partitionBy("of").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = binned.groupBy(F.col("source").alias("of"), "bin").agg(F.sum("size").alias("words"))
+    bins = bins.withColumn("before", F.coalesce(F.sum("words").over(upward), F.lit(0)))
+    wanted = F.col("target") - F.col("whole") * F.col("source_size")
+    reached = bins.join(targets, bins["of"].eqNullSafe(targets["source"])).where(
+        (F.col("before") <= wanted) & (wanted < F.col("before") + F.col("words"))
+    )
+    reached = reached.select("of", F.col("bin").alias("last_bin"), (wanted - F.col("before")).alias("missing"))
+    rows = binned.join(reached, binned["source"].eqNullSafe(reached["of"]) & (binned["bin"] == reached["last_bin"]))
+    by_draw = Window.partitionBy("of").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    too_many = F.sum("size").over(by_draw) - F.col("size") / 2 > F.col("missing")
+    limits = rows.select("of", "draw", "last_bin", too_many.alias("too_many")).groupBy("of").agg(
+        F.coalesce(F.min(F.when(F.col("too_many"), F.col("draw"))), (F.min("last_bin") + 1) / DRAW_BINS).alias("limit")
+    )
+    limit = F.when(wanted > 0, F.col("limit")).otherwise(F.lit(0.0))
+    return targets.join(limits, targets["source"].eqNullSafe(limits["of"]), "left").withColumn("limit", limit).drop("of")
+
+
+def mix_sources(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options
+) -> DataFrame:
     """The mix itself: the columns of `docs`, each document as often as `mixing_plan` takes it."""
-    planned = mixing_plan(docs, **options).where("copies > 0")
-    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    own = docs.toDF(*(f"own {c}" for c in docs.columns))  # apart from the plan's columns
+    names = {"id_col": f"own {id_col}", "text_col": f"own {text_col}", "source_col": f"own {source_col}"}
+    planned = mixing_plan(own, **names, **options).where("copies > 0")
+    repeated = planned.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*(F.col(f"`own {c}`").alias(c) for c in docs.columns))

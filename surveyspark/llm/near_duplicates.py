@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surveyspark.llm.batches import release_model, small_batches
-from surveyspark.llm.graph import connected_components
+from surveyspark.llm.graph import connected_components, smallest_reachable
 from surveyspark.llm.shingles import mix, shingle_sets
 from surveyspark.session import save_table
 
@@ -207,7 +207,7 @@ def _compare_small_nodes(rows: DataFrame, similarity: float) -> DataFrame:
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 own = tokens[a:b]
                 alike = (own[:, None] == own[None]).sum(axis=2) >= least
-                root = _smallest_reachable(alike, ids[a:b])
+                root = smallest_reachable(alike, ids[a:b])
                 moved = root != ids[a:b]
                 found.append(ids[a:b][moved])
                 roots.append(root[moved])
@@ -219,17 +219,6 @@ def _compare_small_nodes(rows: DataFrame, similarity: float) -> DataFrame:
     return ordered.mapInArrow(compare, "id bigint, root bigint")
 
 
-def _smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Smallest id that each row reaches through a symmetric boolean link matrix."""
-    root = ids.copy()
-    while True:
-        near = np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1)
-        near = np.minimum(near, root)
-        if (near == root).all():
-            return root
-        root = near
-
-
 # Exact links on full sets -------------------------------------------------------------
 
 
@@ -305,7 +294,7 @@ def _compare_blocks(texts: DataFrame, places: DataFrame, words: int, percent: in
         sizes = np.array([len(s) for s in sets], np.int64)
         common = _intersections(sets)
         linked = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
-        root = _smallest_reachable(linked & (sizes > 0) & (sizes > 0)[:, None], ids)
+        root = smallest_reachable(linked & (sizes > 0) & (sizes > 0)[:, None], ids)
         return pa.table({"id": ids[root != ids], "root": root[root != ids]})
 
     rows = _possibly_in(texts, places).join(places.select("grp", "block", "chunk", "id"), "id")

@@ -95,7 +95,10 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives every page, reads the archives back and tells responses from revisits."""
     records = read_archives(write_archives(_table(spark, tables_dir, "pages")))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    page = lambda record: F.substring_index(record, ":", -1).cast("bigint")
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
 
 
 def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:

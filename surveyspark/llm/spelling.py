@@ -8,13 +8,13 @@ by those letters, in either direction.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import combinations
 from os.path import commonprefix
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ def word_counts(docs: DataFrame, least_chars: int = 7, least_count: int = 2, tex
     """
 
     def count(batches):
-        run, found = regex.compile(LETTERS + "{%d,}" % least_chars), Counter()
+        run, found = re.compile(LETTERS + "{%d,}" % least_chars), Counter()
         for batch in batches:
             for text in batch.column(0):
                 found.update(run.findall((text.as_py() or "").encode().lower().decode()))

@@ -9,6 +9,7 @@ import json
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
@@ -23,6 +24,7 @@ from surveyspark.session import save_table, scratch_path
 
 RECORDS = "archive/data.warc.gz"
 INDEX = "indexes/index.cdxj"
+READ_BYTES = 64 << 10
 ARCHIVE_BYTES = 128 << 20
 RANGE_BYTES = 8 << 20
 
@@ -33,6 +35,8 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder or file named as Spark names it."""
     if path.startswith("file:"):
         path = "file:///" + path.removeprefix("file:").lstrip("/")
+    if path.startswith(("s3a:", "s3n:")):
+        path = "s3:" + path[4:]
     return fs.FileSystem.from_uri(path)
 
 
@@ -99,7 +103,8 @@ class _Archive:
         url = quote(url or f"urn:page:{page}", safe="%/:=&?~#+!$,;'@()*[]")
         record = gzip.compress(_record(page, url, html.encode("utf-8"), first), 6, mtime=0)
         self.member.write(record)
-        self.lines.append(f"{url} {json.dumps({'id': page, 'offset': self.size, 'length': len(record)})}\n")
+        place = {"url": url, "offset": str(self.size), "length": str(len(record)), "filename": RECORDS.rpartition("/")[2]}
+        self.lines.append(f"{url} 19700101000000 {json.dumps(place)}\n")
         self.size += len(record)
 
     def close(self) -> pa.RecordBatch:
@@ -190,12 +195,15 @@ def zip_members(file: BinaryIO, size: int) -> list[Member]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Records of the archives in the column `path`.
-
-    Columns: page_id, url, record_type, refers_to, payload_digest, payload_bytes (of the full payload,
-    also for revisits) and payload (null for revisits). The index of each archive gives byte ranges
-    of a few megabytes, which tasks then read on their own; nothing is unpacked to disk. A
-    response whose payload does not match its digest is an error, as is a compressed member.
+    """Responses and revisits of the archives in the column `path`.
+
+    Columns: record_id, url, record_type, refers_to (a record id), payload_digest, payload_bytes (of the
+    full payload, also for revisits that state it), payload (null for revisits). An archive
+    is a ZIP file with stored (not compressed) members: gzipped WARC files below archive/, and indexes below
+    indexes/ whose lines end in a JSON object with offset, length and filename, plain or gzipped. The
+    indexes give byte ranges of a few megabytes, which tasks then read on their own; a WARC file
+    that no index covers is one range. Nothing is unpacked to disk. A response whose
+    payload does not match its SHA-1 digest is an error, as is a compressed member.
     """
 
     def locate(batches):
@@ -203,13 +211,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
             for path in batch.column("path").to_pylist():
                 store, name = open_store(path)
                 with store.open_input_file(name) as file:
-                    members = {m.name: m for m in zip_members(file, file.size())}
-                    if any(members[n].method for n in (RECORDS, INDEX)):
-                        raise ValueError(f"{path}: members must be stored, not compressed")
-                    file.seek(members[INDEX].offset)
-                    lines = file.read(members[INDEX].size).decode().splitlines()
-                entries = [json.loads(line.partition(" ")[2]) for line in lines]
-                ranges = list(_ranges([(e["offset"], e["length"]) for e in entries], members[RECORDS].offset))
+                    ranges = list(_archive_ranges(file))
                 yield pa.RecordBatch.from_pydict(
                     {"path": [path] * len(ranges), "at": [r[0] for r in ranges], "size": [r[1] for r in ranges]}
                 )
@@ -218,10 +220,16 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for path, at, size in zip(*(c.to_pylist() for c in batch.columns)):
                 store, name = open_store(path)
+                rows, held = [], 0
                 with store.open_input_file(name) as file:
-                    file.seek(at)
-                    content = gzip.decompress(file.read(size))
-                rows = list(_parse(content))
+                    for content in _members_of_gzip(file, at, size):
+                        row = _parse(content)
+                        if row:
+                            rows.append(row)
+                            held += len(content)
+                        if held > RANGE_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows, schema=_RECORD_SCHEMA)
+                            rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=_RECORD_SCHEMA)
 
     places = archives.select("path").mapInArrow(locate, "path string, at bigint, size bigint")
@@ -229,19 +237,37 @@ def read_archives(archives: DataFrame) -> DataFrame:
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return save_table(places, "record-ranges").repartition(tasks).mapInArrow(
         read,
-        "page_id bigint, url string, record_type string, refers_to bigint, payload_digest string, "
+        "record_id string, url string, record_type string, refers_to string, payload_digest string, "
         "payload_bytes bigint, payload binary",
     )
 
 
 _RECORD_SCHEMA = pa.schema(
     [
-        ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
+        ("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),
     ]
 )
 
 
+def _archive_ranges(file: BinaryIO) -> Iterator[tuple[int, int]]:
+    """Byte ranges of an archive that hold whole records."""
+    members = [m for m in zip_members(file, file.size()) if m.name.startswith(("archive/", "indexes/")) and m.size]
+    if any(m.method for m in members):
+        raise ValueError("members must be stored, not compressed")
+    records: dict[str, list[tuple[int, int]]] = {}
+    for index in (m for m in members if m.name.startswith("indexes/")):
+        file.seek(index.offset)
+        content = file.read(index.size)
+        for line in (gzip.decompress(content) if index.name.endswith(".gz") else content).splitlines():
+            entry = json.loads(line[line.index(b"{") :]) if b"{" in line else {}
+            if {"offset", "length", "filename"} <= entry.keys():
+                records.setdefault(entry["filename"], []).append((int(entry["offset"]), int(entry["length"])))
+    for member in (m for m in members if m.name.startswith("archive/")):
+        entries = records.get(member.name.removeprefix("archive/"), [(0, member.size)])
+        yield from _ranges(entries, member.offset)
+
+
 def _ranges(entries: list[tuple[int, int]], base: int) -> Iterator[tuple[int, int]]:
     """Join neighbouring records into ranges of about `RANGE_BYTES`."""
     start, length = None, 0
@@ -255,33 +281,49 @@ def _ranges(entries: list[tuple[int, int]], base: int) -> Iterator[tuple[int, in
         yield base + start, length
 
 
+def _members_of_gzip(file: BinaryIO, at: int, size: int) -> Iterator[bytes]:
+    """Content of each gzip member in a byte range, one at a time."""
+    file.seek(at)
+    ahead, parts, unpacker = b"", [], zlib.decompressobj(31)
+    while size or ahead:
+        if not ahead:
+            ahead = file.read(min(size, READ_BYTES))
+            size = size - len(ahead) if ahead else 0
+        parts.append(unpacker.decompress(ahead))
+        ahead = unpacker.unused_data
+        if unpacker.eof:
+            yield b"".join(parts)
+            parts, unpacker = [], zlib.decompressobj(31)
+    if parts:
+        raise ValueError("the last record of a range is cut off")
+
+
 def _headers(content: bytes, at: int) -> tuple[dict[str, str], int]:
     end = content.index(b"\r\n\r\n", at)
     pairs = (line.partition(":") for line in content[at:end].decode().split("\r\n")[1:])
     return {name.strip().lower(): value.strip() for name, _, value in pairs}, end + 4
 
 
-def _page(urn: str) -> int:
-    return int(urn.strip("<>").rpartition(":")[2])
-
-
-def _parse(content: bytes) -> Iterator[dict]:
-    at = 0
-    while at < len(content):
-        head, block = _headers(content, at)
-        http, body = _headers(content, block)
-        at = block + int(head["content-length"]) + 4
-        revisit = head["warc-type"] == "revisit"
-        payload = None if revisit else content[body : at - 4]
-        named = head["warc-payload-digest"].partition(":")[2]
-        if not revisit and digest(payload) != named:
-            raise ValueError(f"payload of {head['warc-record-id']} does not match its digest")
-        yield {
-            "page_id": _page(head["warc-record-id"]),
-            "url": head["warc-target-uri"],
-            "record_type": head["warc-type"],
-            "refers_to": _page(head["warc-refers-to"]) if revisit else None,
-            "payload_digest": named,
-            "payload_bytes": int(http["content-length"]),
-            "payload": payload,
-        }
+def _parse(content: bytes) -> dict | None:
+    """The row of a WARC record; none for other records than responses and revisits."""
+    head, block = _headers(content, 0)
+    kind = head["warc-type"]
+    if kind not in ("response", "revisit"):
+        return None
+    end = block + int(head["content-length"])
+    is_http = head.get("content-type", "").startswith("application/http") and end > block
+    http, body = _headers(content, block) if is_http else ({}, block)
+    payload = content[body:end] if kind == "response" else None
+    method, _, named = head.get("warc-payload-digest", "").partition(":")
+    if payload is not None and method == "sha1" and digest(payload) != named:
+        raise ValueError(f"payload of {head['warc-record-id']} does not match its digest")
+    stated = http.get("content-length")
+    return {
+        "record_id": head["warc-record-id"].strip("<>"),
+        "url": head.get("warc-target-uri"),
+        "record_type": kind,
+        "refers_to": head["warc-refers-to"].strip("<>") if "warc-refers-to" in head else None,
+        "payload_digest": named or None,
+        "payload_bytes": len(payload) if payload is not None else int(stated) if stated else None,
+        "payload": payload,
+    }

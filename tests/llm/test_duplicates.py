@@ -2,9 +2,10 @@ import hashlib
 
 import numpy as np
 
+from surveyspark.llm import embedding_duplicates as ed
 from surveyspark.llm import near_duplicates as nd
 from surveyspark.llm.embedding_duplicates import embedding_duplicates
-from surveyspark.llm.exact_duplicates import bucket_directory, exact_duplicates
+from surveyspark.llm.exact_duplicates import bucket_directory, directory_bits, exact_duplicates
 from surveyspark.llm.graph import connected_components
 from surveyspark.llm.near_duplicates import near_duplicates
 from tests.llm import brute
@@ -80,10 +81,11 @@ def test_exact_duplicates(documents, odd_texts, no_texts):
 
 def test_directory_doubles_until_buckets_fit(spark):
     cells = [0] * 5 + [1] * 5 + [40_000] * 3
-    entries = spark.createDataFrame([(c,) for c in cells], "cell int")
-    places = {r["cell"]: (r["depth"], r["bucket"]) for r in bucket_directory(entries, capacity=6).collect()}
+    keys = spark.createDataFrame([((c << 48) + i - (c >> 15 << 64),) for i, c in enumerate(cells)], "key bigint")
+    places = {r["cell"]: (r["depth"], r["bucket"]) for r in bucket_directory(keys, 16, capacity=6).collect()}
     assert places == {0: (16, 0), 1: (16, 1), 40_000: (1, 32_768)}
-    assert {r["depth"] for r in bucket_directory(entries, capacity=13).collect()} == {0}
+    assert {r["depth"] for r in bucket_directory(keys, 16, capacity=13).collect()} == {0}
+    assert directory_bits(0) == directory_bits(65_536) == 2 and directory_bits(10**12) == 26
 
 
 def _brute_embeddings(rows, cosine):
@@ -107,9 +109,28 @@ def test_embedding_duplicates(spark, sf001):
     odd += [(i, centre.tolist(), 1) for i in range(200, 230)] + [(300, (3 * centre).tolist(), 1)]
     odd += [(400, None, 1), (401, [], 1), (402, [0.0] * 16, 1), (403, [None, 1.0], 1), (404, [float("nan")] * 16, 1)]
     odd += [(405, [float("inf")] * 16, 1), (406, centre.tolist(), None), (407, centre.tolist()[:15], 1)]
+    # Chains: the first two of each three are linked with the third, but not with each other.
+    for label in range(10, 110):
+        middle, aside = np.linalg.qr(rng.standard_normal((16, 2)))[0].T
+        ends = [(middle + way * 0.15 * aside).tolist() for way in (1, -1)]
+        odd += [(10_000 + 10 * label + i, v, label) for i, v in enumerate([*ends, middle.tolist()])]
     made = spark.createDataFrame(odd, "vec_id bigint, embedding array<float>, label int")
     for vectors in (given, made):
         rows = [tuple(r) for r in vectors.select("vec_id", "embedding", "label").collect()]
         found = _rows(embedding_duplicates(vectors), "vec_id")
         assert {k: (r["n_links"], r["component_id"]) for k, r in found.items()} == _brute_embeddings(rows, 0.98)
     assert embedding_duplicates(made.limit(0)).count() == 0
+
+
+def test_links_in_crowded_labels(spark, monkeypatch):
+    """Made-up vectors around many centres, with buckets and blocks so small that every table and block counts."""
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((40, 24))
+    rows = [(i, (centres[i % 40] + 0.1 * rng.standard_normal(24)).tolist(), 1) for i in range(1200)]
+    monkeypatch.setattr(ed, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(ed, "BLOCK_ROWS", 16)
+    found = _rows(embedding_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")), "vec_id")
+    expected = _brute_embeddings(rows, 0.98)
+    links = [sum(e[0] for e in expected.values()), sum(r["n_links"] for r in found.values())]
+    assert links[0] > 5000 and 0.999 * links[0] <= links[1] <= links[0]
+    assert ed.hash_shape(10**9, 0.98)[0] < 60

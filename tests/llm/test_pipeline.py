@@ -34,6 +34,27 @@ def test_stages_take_odd_and_empty_tables(spark, sf001, odd_texts):
         docs.count()
 
 
+def test_columns_with_the_names_of_added_ones_pass_through(spark, sf001, documents):
+    """The extra columns are made up; each bears a name that some stage uses itself."""
+    names = ["score", "known", "lang_pred", "size", "source_size", "copies", "target", "kept", "row", "_text"]
+    docs = documents.limit(150).select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = corpus_pipeline.save_table(stage(spark, docs, sf001), "stage")
+        assert docs.columns == documents.columns + names
+    rows = docs.collect()
+    assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+
+
+def test_few_labelled_texts_of_a_language_with_many_letters(spark, sf001, documents):
+    """Made-up random words of 3,000 ideographs, of which one text is labelled."""
+    draw = random.Random(3)
+    texts = ["".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(300)) for _ in range(60)]
+    rows = [(10_000_000 + i, text, None if i else "zh") for i, text in enumerate(texts)]
+    docs = documents.select("doc_id", "text", "lang").unionAll(spark.createDataFrame(rows, "a bigint, b string, c string"))
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_unknown_languages(spark, docs, sf001).collect()}
+    assert {r[0] for r in rows} <= kept
+
+
 def test_languages_with_many_letters_stay(spark, sf001, documents):
     """The texts are made up: random words of 3,000 ideographs and of 2,000 syllables, beside real letters."""
     draw = random.Random(5)
