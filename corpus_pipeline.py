@@ -1,4 +1,9 @@
-"""A training corpus from raw documents: languages, duplicates, mixture and tokens, stage by stage."""
+"""A training corpus from raw documents: languages, duplicates, mixture and tokens, stage by stage.
+
+Every stage takes documents with the columns doc_id, text, lang and source, and passes any others on
+unchanged, whatever their names. Null and empty texts hold no letter, so the first stage drops
+them. Rows that repeat a doc_id are judged alike; an empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +23,7 @@ LEAST_KNOWN = 0.5
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without a letter, or with mostly letters that no language of the corpus has.
+    """Drop texts without a letter, or with mostly letters of scripts that no language of the corpus has.
 
     A missing language label is filled with the one found. Without any labelled text to learn from,
     every text with a letter stays.
@@ -26,18 +31,21 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str
     samples = language_samples(docs)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, samples, carry=[c for c in docs.columns if c != "doc_id"])
+    own = docs.toDF(*(f"own {c}" for c in docs.columns))  # apart from the columns that are added
+    carry = [c for c in own.columns if c != "own doc_id"]
+    found = identify_languages(own, samples, id_col="own doc_id", text_col="own text", carry=carry)
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= LEAST_KNOWN))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    kept = kept.withColumn("own lang", F.coalesce("own lang", "lang_pred"))
+    return kept.select(*(F.col(f"own {c}").alias(c) for c in docs.columns))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of identical texts."""
+    """Keep one document of each group of identical texts: the one with the largest id."""
     return _without_dropped(docs, exact_duplicates(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles agree to at least 80%."""
+    """Keep one document, with the smallest id, of each group that shingles of five words link at 80% or more."""
     return _without_dropped(docs, near_duplicates(docs))
 
 
