@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,15 +15,16 @@ def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def key_uniform(salt: str, key: Column | str) -> Column:
-    """A uniform number in (0, 1) that depends only on `salt` and the key.
+def key_uniform(salt: Column | str, key: Column | str) -> Column:
+    """A uniform number in (0, 1) that depends only on `salt` (a text or a column) and the key.
 
     The first eight hex digits of md5('<salt>:<key in decimal>') read as an
     unsigned 32-bit integer, plus one half, over 2^32. The draw of a row never
     depends on partitioning or row order, so sampling and fold assignment are
     repeatable on any cluster.
     """
-    digest = F.md5(F.concat(F.lit(f"{salt}:"), col_or_name(key).cast("string")))
+    salt = F.lit(salt) if isinstance(salt, str) else salt
+    digest = F.md5(F.concat(salt, F.lit(":"), col_or_name(key).cast("string")))
     word = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double")
     return (word + F.lit(0.5)) / F.lit(4294967296.0)
 
@@ -102,3 +104,12 @@ def bin_ordinal(c: Column | str, cuts: Sequence[float], labels: Sequence[str]) -
 def padded_code(n: Column | str, prefix: str = "R", width: int = 4) -> Column:
     """'R' + n zero-padded to at least `width` digits; longer numbers widen."""
     return F.format_string(f"{prefix}%0{width}d", col_or_name(n).cast("long"))
+
+
+def poisson_count(u: Column) -> Column:
+    """How often a row counts in a bootstrap replicate: the Poisson(1) quantile of a uniform draw in (0, 1)."""
+    terms = [math.exp(-1) * sum(1 / math.factorial(i) for i in range(k + 1)) for k in range(15)]
+    count = F.lit(len(terms))
+    for k in reversed(range(len(terms))):
+        count = F.when(u < terms[k], F.lit(k)).otherwise(count)
+    return count

@@ -160,18 +160,21 @@ def fit_logistic(
     weight: str | None = None,
     c: float = 1.0,
     max_iter: int = 500,
-    tol: float = 1e-10,
+    tol: float = 1e-7,
 ) -> tuple[LogisticRegressionModel, Preprocessing]:
     """Median imputation, standardisation, then L2-penalised logistic regression.
 
     Minimises 0.5*||beta||^2 + C * sum(w * logloss) with an unpenalised
     intercept. MLlib scales its loss by 1/sum(w), so regParam = 1/(C*sum(w)).
+
+    Rows that agree in all features and the label add the same term to the loss, so the solver
+    runs on distinct patterns with summed weights, and its passes don't grow with the rows.
     """
     pre = fit_preprocessing(train, features, scale=True, weight=weight)
-    prepared = pre.standardize(pre.impute(train))
     w = F.col(weight) if weight else F.lit(1.0)
     total = pre.weight_total
-    data = _assemble(prepared.withColumn("_w", w.cast("double")), features)
+    patterns = train.groupBy(*features, "label").agg(F.sum(w.cast("double")).alias("_w"))
+    data = _assemble(pre.standardize(pre.impute(patterns)), features)
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
@@ -205,11 +208,17 @@ def fit_forest(
     seed: int = 42,
     subset: str | None = None,
 ) -> tuple[RandomForestClassificationModel, Preprocessing]:
-    """Median imputation, then a random forest (Gini, bootstrap, floor(sqrt(p)) features per split)."""
+    """Median imputation, then a random forest (Gini, bootstrap, floor(sqrt(p)) features per split).
+
+    The bootstrap draws by a row's place in its partition, so the rows are first dealt out and
+    ordered by what they hold: the forest doesn't depend on how they arrived.
+    """
     pre = fit_preprocessing(train, features, scale=False)
-    prepared = pre.impute(train)
     w = F.col(weight) if weight else F.lit(1.0)
-    data = _assemble(prepared.withColumn("_w", w.cast("double")), features)
+    rows = pre.impute(train).select(*features, "label", w.cast("double").alias("_w"))
+    tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartition(tasks, *features).sortWithinPartitions(*features, "label", "_w")
+    data = _assemble(rows, features)
     k = subset or str(max(int(len(features) ** 0.5), 1))
     rf = RandomForestClassifier(
         featuresCol="features",
@@ -286,14 +295,14 @@ def importance_table(model: RandomForestClassificationModel, spark: SparkSession
     return ranked.where(F.col("rank") <= top) if top else ranked
 
 
-def stratified_folds(train: DataFrame, k: int = 5, key: str = "response_id", salt: str = "fold") -> DataFrame:
-    """Within each label class, order rows by the key's draw then key; fold = position mod k.
+def with_folds(train: DataFrame, k: int = 5, key: str = "response_id", salt: str = "fold") -> DataFrame:
+    """`train` with its fold: within each label class, the position by the key's draw, then key, mod k.
 
     Positions come from distributed row numbers, so a class is never one task.
     """
-    drawn = train.select(key, "label", key_uniform(salt, key).alias("_u"))
+    drawn = train.withColumn("_u", key_uniform(salt, key))
     numbered = row_numbers(drawn, ["label"], [F.col("_u"), F.col(key)], out="_pos")
-    return numbered.select(key, "label", (F.col("_pos") % k).cast("int").alias("fold"))
+    return numbered.withColumn("fold", (F.col("_pos") % k).cast("int")).select(*train.columns, "fold")
 
 
 def forest_summary(model: RandomForestClassificationModel, spark: SparkSession) -> DataFrame:

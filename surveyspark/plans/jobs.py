@@ -36,7 +36,7 @@ from surveyspark.operators import (
     weighting,
 )
 from surveyspark.plans.study import WAVE, Study, load_margins, score_known_model
-from surveyspark.session import save_table, scratch_path
+from surveyspark.session import save_table
 from surveyspark.sources.tables import Tables
 
 STRESS, CONFIDENCE = "q3_financial_stress", "q4_econ_confidence"
@@ -256,7 +256,11 @@ def trimmed_margin_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def composition_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Study(spark, tables_dir)
+    return sample_composition(Study(spark, tables_dir))
+
+
+def sample_composition(s: Study) -> DataFrame:
+    """Each wave's unweighted category shares against the population's."""
     out = weighting.composition_bias(s.clean, s.full_targets, WAVE, variables=s.full_variables)
     return out.select(*WAVE, "variable", "category", "sample_share", "pop_share", "gap", "direction", "flagged")
 
@@ -278,13 +282,21 @@ def compare_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subgroup_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Study(spark, tables_dir)
+    return support_by_subgroup(Study(spark, tables_dir))
+
+
+def support_by_subgroup(s: Study) -> DataFrame:
+    """Weighted support per level of the demographics that reports break down by."""
     return estimation.subgroup_estimates(s.weighted, OUTCOME, "weight", WAVE, ["age", "educ", "income", "region"],
                                          s.diagnostics)
 
 
 def support_by_stress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Study(spark, tables_dir)
+    return support_by_stress_level(Study(spark, tables_dir))
+
+
+def support_by_stress_level(s: Study) -> DataFrame:
+    """Weighted support per valid level of financial stress."""
     level = F.when(in_range(STRESS, 1, 5), F.col(STRESS)).cast("int")
     return estimation.level_estimates(s.weighted, OUTCOME, "weight", WAVE, level, "stress", s.diagnostics)
 
@@ -327,17 +339,19 @@ def wave_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimation.sequential_change(est, "wave_id")
 
 
-def _stress_support(clean: DataFrame) -> DataFrame:
+def _stress_support(clean: DataFrame, *others: str) -> DataFrame:
     return clean.select(
         *WAVE,
+        *others,
         F.when(in_range(STRESS, 1, 5), F.col(STRESS)).alias("_stress"),
         F.when(F.col(OUTCOME).isin(0, 1), F.col(OUTCOME)).alias("_support"),
     )
 
 
-def _confidence_stress(clean: DataFrame) -> DataFrame:
+def _confidence_stress(clean: DataFrame, *others: str) -> DataFrame:
     return clean.select(
         *WAVE,
+        *others,
         F.when(in_range(CONFIDENCE, 1, 5), F.col(CONFIDENCE)).alias("_confidence"),
         F.when(in_range(STRESS, 1, 5), F.col(STRESS)).alias("_stress"),
     )
@@ -374,16 +388,17 @@ def range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_ranges(Study(spark, tables_dir).clean, SCALES, WAVE)
 
 
-def _consistency(s: Study) -> DataFrame:
-    return quality.check_consistency(
-        association.pearson(_stress_support(s.clean), "_stress", "_support", WAVE),
-        association.spearman_of_scales(_confidence_stress(s.clean), "_confidence", "_stress", WAVE),
-        WAVE,
-    )
+def _stress_support_r(answers: DataFrame) -> DataFrame:
+    return association.pearson_of_scales(_stress_support(answers, "n"), "_stress", "_support", WAVE, "n")
+
+
+def _consistency(answers: DataFrame) -> DataFrame:
+    confidence = association.spearman_of_scales(_confidence_stress(answers, "n"), "_confidence", "_stress", WAVE, times="n")
+    return quality.check_consistency(_stress_support_r(answers), confidence, WAVE)
 
 
 def consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _consistency(Study(spark, tables_dir))
+    return _consistency(Study(spark, tables_dir).answers)
 
 
 def weight_health_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,12 +427,13 @@ def calibration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_findings(s: Study) -> DataFrame:
+    """All seven checks, from two passes over the respondents: one into answer patterns, one into weighting cells."""
     parts = [
-        quality.check_missing(s.clean, CORE_COLUMNS, WAVE),
-        quality.check_ranges(s.clean, SCALES, WAVE),
-        _consistency(s),
+        quality.check_missing(s.answers, CORE_COLUMNS, WAVE, times="n"),
+        quality.check_ranges(s.answers, SCALES, WAVE, times="n"),
+        _consistency(s.answers),
         quality.check_weights(s.diagnostics, WAVE),
-        quality.check_cell_sizes(s.clean, DEMOGRAPHICS, WAVE),
+        quality.check_cell_sizes(s.answers, DEMOGRAPHICS, WAVE, times="n"),
         _precision(s),
         _calibration(s),
     ]
@@ -428,13 +444,11 @@ def delivery_findings(s: Study) -> DataFrame:
 
 
 def delivery_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delivery_findings(Study(spark, tables_dir).materialize())
+    return delivery_findings(Study(spark, tables_dir))
 
 
 def _headline(s: Study) -> DataFrame:
-    r = association.pearson(_stress_support(s.clean), "_stress", "_support", WAVE).select(
-        *WAVE, F.round("r", 4).alias("stress_support_r")
-    )
+    r = _stress_support_r(s.answers).select(*WAVE, F.round("r", 4).alias("stress_support_r"))
     return (
         s.summary.select(*WAVE, "n", F.round("deff", 4).alias("deff"), "eff_n", F.round("moe", 4).alias("moe"))
         .join(s.waves.select(*WAVE, "target_moe"), WAVE)
@@ -452,7 +466,7 @@ def _verdict(s: Study) -> DataFrame:
 
 
 def qa_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _verdict(Study(spark, tables_dir).materialize())
+    return _verdict(Study(spark, tables_dir))
 
 
 def release_rows(s: Study, verdict: DataFrame) -> DataFrame:
@@ -465,7 +479,7 @@ def release_rows(s: Study, verdict: DataFrame) -> DataFrame:
 
 
 def survey_release(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Study(spark, tables_dir).materialize()
+    s = Study(spark, tables_dir)
     return release_rows(s, _verdict(s))
 
 
@@ -504,21 +518,22 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modeling.stratified_folds(modeling.training_rows(Study(spark, tables_dir).matrix))
+    train = modeling.training_rows(Study(spark, tables_dir).matrix).select("response_id", "label")
+    return modeling.with_folds(train)
 
 
 def fit_weighted_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = Study(spark, tables_dir).materialize(training=True).logistic
+    model, _ = Study(spark, tables_dir).keep_training().logistic
     return modeling.coefficient_table(model, spark, FEATURES, intercept=True)
 
 
 def logistic_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = Study(spark, tables_dir).materialize(training=True).logistic
+    model, _ = Study(spark, tables_dir).keep_training().logistic
     return modeling.odds_ratios(modeling.coefficient_table(model, spark, FEATURES))
 
 
 def logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = Study(spark, tables_dir).materialize(training=True)
+    s = Study(spark, tables_dir).keep_training()
     model, pre = s.logistic
     return modeling.predict_probability(model, pre, s.training, "prob_logit", standardize=True).select(
         "response_id", "prob_logit"
@@ -526,27 +541,26 @@ def logistic_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_weighted_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = Study(spark, tables_dir).materialize(training=True).forest
+    model, _ = Study(spark, tables_dir).keep_training().forest
     return modeling.forest_summary(model, spark)
 
 
 def forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model, _ = Study(spark, tables_dir).materialize(training=True).forest
+    model, _ = Study(spark, tables_dir).keep_training().forest
     return modeling.importance_table(model, spark)
 
 
-def cross_validated_auc(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Five-fold AUC of both models, refitting preprocessing and models without weights per fold.
+def cross_validated_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cross_validate(modeling.training_rows(Study(spark, tables_dir).matrix))
+
+
+def cross_validate(train: DataFrame, k: int = 5) -> DataFrame:
+    """AUC of both models in each of `k` folds, refitting preprocessing and models without weights.
 
     The folds' fits are independent Spark jobs and run concurrently, as
     MLlib's own cross-validator does with its parallelism setting.
     """
-    s = Study(spark, tables_dir)
-    root = scratch_path(spark, "cv")
-    train = modeling.training_rows(s.matrix)
-    folds = modeling.stratified_folds(train, k).select("response_id", "fold")
-    train.join(folds, "response_id").write.parquet(root)
-    data = spark.read.parquet(root)
+    data = save_table(modeling.with_folds(train, k), "folds")
 
     def score_fold(fold: int) -> list[DataFrame]:
         fit_rows = data.where(F.col("fold") != fold)
@@ -571,8 +585,12 @@ def cross_validated_auc(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
 
 
 def cross_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mean_auc(cross_validated_auc(spark, tables_dir))
+
+
+def mean_auc(folds: DataFrame) -> DataFrame:
     """Mean and population deviation of each model's cross-validated AUC over its folds."""
-    return cross_validated_auc(spark, tables_dir).groupBy("model").agg(
+    return folds.groupBy("model").agg(
         F.count("auc").cast("int").alias("folds"),
         F.avg("auc").alias("auc_mean"),
         F.stddev_pop("auc").alias("auc_sd"),
@@ -580,7 +598,12 @@ def cross_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensemble_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    preds = Study(spark, tables_dir).materialize(training=True).predictions()
+    return model_metrics(Study(spark, tables_dir).keep_training())
+
+
+def model_metrics(s: Study) -> DataFrame:
+    """AUC and Brier score of both models and their ensemble on the training rows."""
+    preds = s.predictions()
     long = preds.select(
         "label",
         F.expr("stack(3, 'logit', prob_logit, 'forest', prob_rf, 'ensemble', prob_ensemble) AS (model, prob)"),
@@ -592,7 +615,7 @@ def ensemble_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def small_area_model_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per wave and area: weighted observed and ensemble-predicted support with clamped intervals."""
-    s = Study(spark, tables_dir).materialize(training=True)
+    s = Study(spark, tables_dir).keep_training()
     cells = estimation.cell_estimates(s.scored(s.weighted_matrix("area_id")), OUTCOME, "prob_ensemble", "weight",
                                       WAVE, ["area_id"], s.deff_rounded(), min_n=1)
     areas = s.tables.areas.select("area_id", "area_name", F.col("region").alias("area_region"), "urbanicity")

@@ -25,18 +25,21 @@ def run_models(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     response, also those without a valid answer; and cells/, support by region and income
     from the ensemble, which are returned.
     """
-    study = Study(spark, tables_dir).materialize(training=True)
+    study = Study(spark, tables_dir).keep_training()
     study.fit_models()
     for name in MODELS:
         save_model(study, out_dir, name)
-    write_table(jobs.cross_validation_summary(spark, tables_dir), f"{out_dir}/metrics")
+    write_table(jobs.mean_auc(jobs.cross_validate(study.training.drop("weight"))), f"{out_dir}/metrics")
     write_table(study.scored(study.weighted_matrix("response_id", *jobs.CELLS)), f"{out_dir}/predictions")
-    predictions = spark.read.parquet(f"{out_dir}/predictions")
-    cells = estimation.cell_estimates(
+    write_table(modelled_cells(study, spark.read.parquet(f"{out_dir}/predictions")), f"{out_dir}/cells")
+    return spark.read.parquet(f"{out_dir}/cells")
+
+
+def modelled_cells(study: Study, predictions: DataFrame) -> DataFrame:
+    """Observed and ensemble-modelled support by region and income."""
+    return estimation.cell_estimates(
         predictions, OUTCOME, "prob_ensemble", "weight", WAVE, jobs.CELLS, study.deff_rounded()
     )
-    write_table(cells, f"{out_dir}/cells")
-    return spark.read.parquet(f"{out_dir}/cells")
 
 
 def save_model(study: Study, out_dir: str, name: str) -> None:
@@ -59,7 +62,7 @@ def model_and_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_weighted_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the weighted logistic model, which is kept in the session's shared folder."""
-    study = Study(spark, tables_dir).materialize(training=True)
+    study = Study(spark, tables_dir).keep_training()
     save_model(study, scratch_path(spark, "logistic-model"), "logistic")
     return modeling.coefficient_table(study.logistic[0], spark, FEATURES, intercept=True)
 
@@ -72,7 +75,7 @@ def score_respondents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The clean responses are written with their weight and the probabilities.
     """
-    study = Study(spark, tables_dir).materialize(training=True)
+    study = Study(spark, tables_dir).keep_training()
     matrix = modeling.design_matrix(study.weighted, keys=study.weighted.columns)
     path = scratch_path(spark, "scored-respondents")
     write_table(study.scored(matrix).drop(*FEATURES, "label"), path)
@@ -84,7 +87,7 @@ def score_new_wave(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The models are kept, and score as read back. With a single wave there are no rows.
     """
-    study = Study(spark, tables_dir).materialize(training=True)
+    study = Study(spark, tables_dir).keep_training()
     newest = study.clean.agg(F.max("wave_id")).first()[0]
     study.__dict__["training"] = study.training.where(F.col("wave_id") < newest)
     if study.training.isEmpty():
@@ -107,7 +110,7 @@ def frame_support_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     indicators = [i for i in INDICATORS if i[1] in DEMOGRAPHICS]
     features = [name for name, _, _ in indicators]
-    study = Study(spark, tables_dir).materialize(training=True)
+    study = Study(spark, tables_dir).keep_training()
     model, preprocessing = modeling.fit_logistic(study.training, features, weight="weight")
     labels = [clean_label(v, LABELS[v], dash_fix=(v == "income")).alias(v) for v in DEMOGRAPHICS]
     people = study.tables.frame_units.select("area_id", *labels).groupBy("area_id", *DEMOGRAPHICS).agg(

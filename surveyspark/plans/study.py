@@ -13,11 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.codebook import BENCHMARK, FEATURES, OUTCOME
+from surveyspark.codebook import BENCHMARK, CORE_COLUMNS, FEATURES, OUTCOME
 from surveyspark.operators import cleaning, modeling
 from surveyspark.operators.weighting import TARGET_SCHEMA, Margins, margins_from_rows
 from surveyspark.plans.weighting import WeightedSurvey
-from surveyspark.session import scratch_path
+from surveyspark.session import save_table
 from surveyspark.sources.tables import Tables
 
 WAVE = ["wave_id"]
@@ -158,21 +158,27 @@ class Study:
         weighted = modeling.design_matrix(self.weighted, keys=("response_id", "wave_id", "weight"))
         return modeling.training_rows(weighted)
 
-    # Materialisation ----------------------------------------------------------------
-    def materialize(self, root: str | None = None, training: bool = False) -> "Study":
-        """Write the weighted table (and optionally the training rows) to the shared checkpoint folder.
+    # Quality checks -------------------------------------------------------------------
+    @cached_property
+    def answers(self) -> DataFrame:
+        """How often (n) each combination of the core columns' answers occurs per wave, written once."""
+        return save_table(self.clean.groupBy(*WAVE, *CORE_COLUMNS).agg(F.count(F.lit(1)).alias("n")), "answers")
+
+    # Written tables ---------------------------------------------------------------------
+    def write_weighted(self, root: str) -> "Study":
+        """Write the clean responses with their weight below `root`; later steps read them from there.
 
-        Later steps read the written tables instead of re-running cleaning and
-        raking, and a lost executor costs a re-read rather than a recompute.
+        A lost executor then costs a re-read rather than a recompute.
         """
-        root = root or scratch_path(self.spark, "study")
         self.weighted.write.mode("overwrite").parquet(f"{root}/weighted")
         weighted = self.spark.read.parquet(f"{root}/weighted")
         self.__dict__["weighted"] = weighted
         self.__dict__["clean"] = weighted.drop("weight")
-        if training:
-            self.training.write.mode("overwrite").parquet(f"{root}/training")
-            self.__dict__["training"] = self.spark.read.parquet(f"{root}/training")
+        return self
+
+    def keep_training(self) -> "Study":
+        """Write the training rows, and nothing else, for models that read them many times."""
+        self.__dict__["training"] = save_table(self.training, "training")
         return self
 
     @cached_property

@@ -3,7 +3,7 @@
 The respondent table is scanned once into raking cells per wave, carrying
 the outcome sums the headline estimates need. Raking, normalising, trimming,
 diagnostics and the headline estimate all run on those cells; respondents get
-their weights through one broadcast join of the finished cell table.
+their weights through one join of the finished cell table.
 """
 
 from __future__ import annotations
@@ -23,23 +23,77 @@ from surveyspark.operators.weighting import (
     collect_targets,
     normalize_weights,
     rake_cells,
-    raking_cells,
     trim_weights,
     weight_diagnostics,
 )
 
-# Cells per group are bounded by prod(levels + 1) of the raking variables; a
-# table larger than this is joined without a broadcast.
-
 CELL_WEIGHT_COLUMNS = ("raw_weight", "iters", "converged", "norm_weight", "trim_lo", "trim_hi", "trimmed", "weight")
+COUNTS = ("n", "n_valid", "y_sum", "bench_sum", "bench_n", "bench_valid_sum", "bench_valid_n")
+
+
+def count_cells(
+    rows: DataFrame,
+    keys: Sequence[str],
+    outcome: str = OUTCOME,
+    benchmark: str = BENCHMARK,
+    times: str | None = None,
+) -> DataFrame:
+    """One row per combination of `keys`, with the counts and sums (`COUNTS`) that estimates need.
+
+    A row counts once, or as often as its column `times` says. Counts of parts of a
+    table add up to those of the whole (`add_cells`).
+    """
+    y, bench = F.col(outcome), F.col(benchmark)
+    valid = y.isin(0, 1)
+    often = F.col(times) if times else F.lit(1)
+    number = lambda condition: F.coalesce(F.sum(F.when(condition, often)), F.lit(0)).cast("bigint")
+    return rows.groupBy(*keys).agg(
+        F.sum(often).cast("bigint").alias("n"),
+        number(valid).alias("n_valid"),
+        F.coalesce(F.sum(F.when(valid, y.cast("double") * often)), F.lit(0.0)).alias("y_sum"),
+        F.sum(bench * often).alias("bench_sum"),
+        number(bench.isNotNull()).alias("bench_n"),
+        F.sum(F.when(valid, bench * often)).alias("bench_valid_sum"),
+        number(valid & bench.isNotNull()).alias("bench_valid_n"),
+    )
+
+
+def add_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counted cells, added up to the coarser cells of `keys`."""
+    return cells.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
+def estimates(cells: DataFrame, by: Sequence[str], *others: Column, z: float = Z95) -> DataFrame:
+    """Per group of weighted cells: size, design effect, spread of the weights and support; `others` are more aggregates."""
+    w, n = F.col("weight"), F.col("n")
+    rows = F.sum(n)
+    mean = F.sum(w * n) / rows
+    sd = F.sqrt(F.greatest(F.sum(w * w * n) / rows - mean * mean, F.lit(0.0)))
+    per_group = cells.groupBy(*by).agg(
+        rows.cast("long").alias("n"),
+        *others,
+        mean.alias("_mean"),
+        F.min(w).alias("weight_min"),
+        F.max(w).alias("weight_max"),
+        sd.alias("weight_std"),
+        F.try_divide(F.sum("y_sum"), F.sum("n_valid")).alias("unweighted"),
+        F.try_divide(F.sum(w * F.col("y_sum")), F.sum(w * F.col("n_valid"))).alias("weighted"),
+        F.try_divide(F.sum("bench_sum"), F.sum("bench_n")).alias("true_pop"),
+    )
+    deff = F.lit(1.0) + F.pow(F.col("weight_std") / F.col("_mean"), 2)
+    report = per_group.withColumn("deff", deff).withColumn("eff_n", F.round(F.col("n") / F.col("deff"), 1))
+    return report.withColumn("moe", wald_moe(F.col("weighted"), F.col("eff_n"), z)).drop("_mean")
 
 
 class WeightedSurvey:
-    """Weights of the clean responses, raked to `targets` within each group of `by`."""
+    """Weights of the clean responses, raked to `targets` within each group of `by`.
+
+    Where only estimates are wanted, `counts` (see `count_cells`) may take the place of the responses.
+    """
 
     def __init__(
         self,
-        clean: DataFrame,
+        clean: DataFrame | None,
         targets: DataFrame | Margins,
         by: Sequence[str] = ("wave_id",),
         outcome: str = OUTCOME,
@@ -49,6 +103,7 @@ class WeightedSurvey:
         max_iter: int = 100,
         tol: float = 1e-8,
         trim_bounds: DataFrame | None = None,
+        counts: DataFrame | None = None,
     ):
         self.clean = clean
         self.margins = collect_targets(targets)
@@ -59,22 +114,14 @@ class WeightedSurvey:
         self.lower, self.upper = lower, upper
         self.max_iter, self.tol = max_iter, tol
         self.trim_bounds = trim_bounds
+        self.counts = counts
 
     @cached_property
     def cells(self) -> DataFrame:
         """One row per group and raking cell with counts, outcome sums and every weight stage."""
-        y = F.col(self.outcome)
-        valid = y.isin(0, 1)
-        bench = F.col(self.benchmark)
-        sums = [
-            F.count_if(valid).alias("n_valid"),
-            F.coalesce(F.sum(F.when(valid, y.cast("double"))), F.lit(0.0)).alias("y_sum"),
-            F.sum(bench).alias("bench_sum"),
-            F.count(bench).alias("bench_n"),
-            F.sum(F.when(valid, bench)).alias("bench_valid_sum"),
-            F.count(F.when(valid, bench)).alias("bench_valid_n"),
-        ]
-        cells = raking_cells(self.clean, self.by, self.variables, sums)
+        cells = self.counts
+        if cells is None:
+            cells = count_cells(self.clean, [*self.by, *self.variables], self.outcome, self.benchmark)
         # The raked cells feed several aggregates below; keep them so the
         # fitting stage runs once.
         raked = rake_cells(cells, self.margins, self.by, "n", self.max_iter, self.tol).persist()
@@ -141,35 +188,19 @@ class WeightedSurvey:
 
     def summary(self, z: float = Z95) -> DataFrame:
         """Per group: size, raking, trimming, design effect and the headline estimate (one aggregate)."""
-        w, n = F.col("weight"), F.col("n")
-        rows = F.sum(n)
-        mean = F.sum(w * n) / rows
-        sd = F.sqrt(F.greatest(F.sum(w * w * n) / rows - mean * mean, F.lit(0.0)))
-        per_group = self.cells.groupBy(*self.by).agg(
-            rows.cast("long").alias("n"),
+        report = estimates(
+            self.cells,
+            self.by,
             F.first("iters").cast("int").alias("iters"),
             F.first("converged").alias("converged"),
             F.first("trim_lo").alias("trim_lo"),
             F.first("trim_hi").alias("trim_hi"),
-            F.sum(F.when(F.col("trimmed"), n).otherwise(0)).cast("long").alias("n_trimmed"),
-            mean.alias("_mean"),
-            sd.alias("weight_std"),
-            F.min(w).alias("weight_min"),
-            F.max(w).alias("weight_max"),
-            F.try_divide(F.sum("y_sum"), F.sum("n_valid")).alias("unweighted"),
-            F.try_divide(F.sum(w * F.col("y_sum")), F.sum(w * F.col("n_valid"))).alias("weighted"),
-            F.try_divide(F.sum("bench_sum"), F.sum("bench_n")).alias("true_pop"),
+            F.sum(F.when(F.col("trimmed"), F.col("n")).otherwise(0)).cast("long").alias("n_trimmed"),
+            z=z,
         )
-        deff = F.lit(1.0) + F.pow(F.col("weight_std") / F.col("_mean"), 2)
-        eff_n = F.round(F.col("n") / F.col("deff"), 1)
-        return (
-            per_group.withColumn("deff", deff)
-            .withColumn("eff_n", eff_n)
-            .select(
-                *self.by, "n", "iters", "converged", "trim_lo", "trim_hi", "n_trimmed", "deff", "eff_n",
-                "weight_min", "weight_max", "weight_std", "unweighted", "weighted", "true_pop",
-                wald_moe(F.col("weighted"), F.col("eff_n"), z).alias("moe"),
-            )
+        return report.select(
+            *self.by, "n", "iters", "converged", "trim_lo", "trim_hi", "n_trimmed", "deff", "eff_n",
+            "weight_min", "weight_max", "weight_std", "unweighted", "weighted", "true_pop", "moe",
         )
 
     def support(self, z: float = Z95) -> DataFrame:

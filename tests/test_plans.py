@@ -1,5 +1,7 @@
 """Physical plans: no Python over respondent rows, pruned scans, split windows, bounded broadcasts."""
 
+import re
+
 import pytest
 
 from surveyspark.plans import jobs
@@ -50,3 +52,10 @@ def test_raking_python_runs_on_cells_only(spark, sf001):
     assert found
     for i in found:
         assert "HashAggregate" in "\n".join(lines[i + 1:i + 8])
+
+
+def test_quality_checks_read_the_respondents_twice(spark, sf001):
+    """Once into answer patterns, which are written, and once into weighting cells, which are kept."""
+    plan = _plan(jobs.delivery_qa(spark, sf001))
+    scans = {re.sub(r"#\d+L?", "", columns) for columns in re.findall(r"FileScan parquet \[([^\]]*response_id[^\]]*)\]", plan)}
+    assert len(scans) == 1 and "answers-" in plan
