@@ -1,115 +1,94 @@
-"""Keyed upsert into a Parquet table: the latest version of each key wins.
-
-The table is split into `_bucket=k` folders by a hash of the key; their number is fixed when the
-table is made and stored beside them. A merge rewrites only the buckets that its batch touches,
-in two steps so that it can be repeated safely:
-
-1. the merged contents of the touched buckets are written to a staging folder
-   named after the batch (skipped when that folder is already complete), then
-2. those buckets are overwritten from the staging folder, and the batch is marked as applied.
-
-A batch that fails between the steps is applied from its staging folder. A batch that comes
-again once applied, even after later ones, changes nothing.
+"""A keyed table of change files: each batch adds its own rows, and reading keeps the latest version of each key.
+
+The table is a folder of parts. A batch is written as one part and touches no other. Once `FAN_IN` parts
+of a level have gathered, they are merged into one part of the next level, so that a row is
+rewritten once per level and a reader never meets many parts. A merged part names those that it
+replaces. Reading a replaced part again would change nothing, as the latest version wins anyway, so
+a write or merge that breaks off can simply be repeated, and parts can be read while others are written.
+Replaced parts stay in the folder; `replaced_parts` lists them for whoever cleans up.
 """
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from surveyspark.operators.cleaning import latest_versions
 
-BUCKET = "_bucket"
-
+FAN_IN = 8
 
-def _file_system(spark: SparkSession, path: str):
-    """Hadoop path object and its file system."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+def _listed(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files or folders that match a glob pattern."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return sorted(status.getPath().getName() for status in found or [])
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _file_system(spark, path)
-    return fs.exists(p)
 
+def _parts(spark: SparkSession, table_path: str) -> tuple[set[str], set[str]]:
+    """Complete parts, and those among them that a merged part replaces."""
+    complete = {
+        name for name in _listed(spark, f"{table_path}/part-*")
+        if _listed(spark, f"{table_path}/{name}/_SUCCESS")
+    }
+    merged = [f"{table_path}/{name}/replaces" for name in complete if not name.startswith("part-0-")]
+    replaced = {row[0] for row in spark.read.schema("name string").text(merged).collect()} if merged else set()
+    return complete, complete & replaced
 
-def _mark(spark: SparkSession, path: str) -> None:
-    p, fs = _file_system(spark, path)
-    fs.create(p, True).close()
 
+def _rows_of(table_path: str, names: set[str] | list[str]) -> list[str]:
+    """Folders with the rows of parts; a merged part also holds the names that it replaces."""
+    return [f"{table_path}/{n}" + ("" if n.startswith("part-0-") else "/rows") for n in sorted(names)]
 
-def _bucket_count(spark: SparkSession, table_path: str, wanted: int) -> int:
-    """The table's number of buckets; a new table gets the wanted number for good."""
-    p, fs = _file_system(spark, f"{table_path}/_buckets_*")
-    found = fs.globStatus(p)
-    if found:
-        return int(found[0].getPath().getName().rpartition("_")[2])
-    _mark(spark, f"{table_path}/_buckets_{wanted}")
-    return wanted
 
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def replaced_parts(spark: SparkSession, table_path: str) -> list[str]:
+    """Parts that readers no longer need."""
+    return sorted(_parts(spark, table_path)[1])
 
 
 def upsert_latest(
-    batch: DataFrame,
-    table_path: str,
-    staging_path: str,
-    key: str = "response_id",
-    version: str = "received_at",
-    buckets: int = 16,
+    batch: DataFrame, table_path: str, batch_name: str, key: str = "response_id", version: str = "received_at"
 ) -> None:
-    """Merge `batch` into the table at `table_path`; per key the latest `version` is kept.
+    """Add `batch` to the table at `table_path`; per key the latest `version` counts.
 
-    A batch row replaces the stored row only when its version is later; new
-    keys are inserted and keys absent from the batch are untouched.
-    `staging_path` must be unique to this batch (for example, named after a
-    streaming batch id) so that a repeated attempt is recognised. `buckets`
-    counts for a new table only. The staged copy is removed once it is applied.
+    `batch_name` (letters, digits, - and _) tells the batch from all others of the table, so that one
+    that comes again, even after later ones, changes nothing.
     """
+    if not re.fullmatch(r"[\w-]+", batch_name):
+        raise ValueError(f"not a batch name: {batch_name!r}")
     spark = batch.sparkSession
-    applied = staging_path.rstrip("/") + ".applied"
-    if _exists(spark, applied):
+    part = f"part-0-{batch_name}"
+    if _listed(spark, f"{table_path}/{part}/_SUCCESS"):
         return
-    columns = [c for c in batch.columns if c != BUCKET]
-    buckets = _bucket_count(spark, table_path, buckets)
-    staged_here = not _exists(spark, os.path.join(staging_path, "_SUCCESS"))
-    if staged_here:
-        bucketed = batch.select(*columns).withColumn(BUCKET, bucket_of(key, buckets))
-        touched = [r[BUCKET] for r in bucketed.select(BUCKET).distinct().collect()]  # at most `buckets`
-        if not touched:
-            _mark(spark, applied)
+    latest_versions(batch, key, version).write.mode("overwrite").parquet(f"{table_path}/{part}")
+    _merge_levels(spark, table_path, batch.schema, key, version)
+
+
+def _merge_levels(spark: SparkSession, table_path: str, schema: StructType, key: str, version: str) -> None:
+    level = 0
+    while True:
+        complete, replaced = _parts(spark, table_path)
+        gathered = sorted(name for name in complete - replaced if name.startswith(f"part-{level}-"))
+        if len(gathered) < FAN_IN:
             return
-        combined = bucketed
-        if _has_rows(spark, table_path):
-            schema = bucketed.schema
-            stored = spark.read.schema(schema).parquet(table_path).where(F.col(BUCKET).isin(touched))
-            combined = stored.select(*columns, BUCKET).unionByName(bucketed)
-        merged = latest_versions(combined.drop(BUCKET), key, version).withColumn(BUCKET, bucket_of(key, buckets))
-        # Rebalancing gives a large bucket to several tasks and gathers small ones.
-        merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    (
-        staged.select(*columns, BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
-    _mark(spark, applied)
-    if staged_here:
-        p, fs = _file_system(spark, staging_path)
-        fs.delete(p, True)
-
-
-def _has_rows(spark: SparkSession, table_path: str) -> bool:
-    p, fs = _file_system(spark, f"{table_path}/{BUCKET}=*")
-    return bool(fs.globStatus(p))
-
-
-def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
+        merged = f"{table_path}/part-{level + 1}-{gathered[0].split('-', 2)[2]}"
+        rows = spark.read.schema(schema).parquet(*_rows_of(table_path, gathered))
+        names = spark.createDataFrame([(name,) for name in gathered], "name string")
+        latest_versions(rows, key, version).write.mode("overwrite").parquet(f"{merged}/rows")
+        names.coalesce(1).write.mode("overwrite").text(f"{merged}/replaces")
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{merged}/_SUCCESS")
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+        level += 1
+
+
+def read_latest(
+    spark: SparkSession, table_path: str, schema: StructType | str, key: str = "response_id", version: str = "received_at"
+) -> DataFrame:
+    """The latest version of each key. A table without any batch has no rows."""
+    complete, replaced = _parts(spark, table_path)
+    live = _rows_of(table_path, complete - replaced)
+    if not live:
+        return spark.createDataFrame([], schema)
+    return latest_versions(spark.read.schema(schema).parquet(*live), key, version)

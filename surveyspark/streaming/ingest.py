@@ -10,6 +10,7 @@ neither lost nor applied twice.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +39,14 @@ def delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
 class CleanTableSink:
     """foreachBatch sink: quarantine, clean and upsert one micro-batch."""
 
-    def __init__(self, waves: DataFrame, table_path: str, quarantine_path: str, staging_root: str,
-                 buckets: int = 16):
+    def __init__(self, waves: DataFrame, table_path: str, quarantine_path: str, series: str):
         self.waves = waves
         self.table_path = table_path
         self.quarantine_path = quarantine_path
-        self.staging_root = staging_root
-        self.buckets = buckets
+        self.series = series
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        merge_deliveries(batch, self.waves, self.table_path, self.quarantine_path, self.staging_root, batch_id,
-                         self.buckets)
+        merge_deliveries(batch, self.waves, self.table_path, self.quarantine_path, self.series, batch_id)
 
 
 def merge_deliveries(
@@ -56,11 +54,12 @@ def merge_deliveries(
     waves: DataFrame,
     table_path: str,
     quarantine_path: str,
-    staging_root: str,
+    series: str,
     batch_id: int,
-    buckets: int = 16,
 ) -> None:
-    """Apply one delivery batch to the clean table; idempotent for a given `batch_id`.
+    """Apply one delivery batch to the clean table; idempotent for a given `series` and `batch_id`.
+
+    `series` is any text that tells the numbered batches from those of other streams into the table.
 
     Rows of unknown waves go to the quarantine table (partition batch_id,
     overwritten on a repeat). The rest are cleaned and upserted by
@@ -78,8 +77,7 @@ def merge_deliveries(
             .parquet(quarantine_path)
         )
         known = clean_labels(known_wave_rows(batch, waves)).select(*RESPONSE_COLUMNS)
-        staging = os.path.join(staging_root, f"batch={batch_id}")
-        upsert_latest(known, table_path, staging, buckets=buckets)
+        upsert_latest(known, table_path, f"{hashlib.sha1(series.encode()).hexdigest()[:12]}-{batch_id}")
     finally:
         batch.unpersist()
 
@@ -91,7 +89,6 @@ def run_clean_stream(
     table_path: str,
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
-    buckets: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream that maintains the clean table at `table_path`.
@@ -103,8 +100,7 @@ def run_clean_stream(
         waves,
         table_path,
         os.path.join(checkpoint_dir, "quarantine"),
-        os.path.join(checkpoint_dir, "staging"),
-        buckets,
+        checkpoint_dir,
     )
     writer = (
         delivery_stream(spark, source_dir, max_files_per_trigger)
@@ -116,4 +112,4 @@ def run_clean_stream(
 
 
 def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path).select(*RESPONSE_COLUMNS)
+    return read_latest(spark, table_path, RESPONSES_SCHEMA).select(*RESPONSE_COLUMNS)
