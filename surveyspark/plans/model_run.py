@@ -13,6 +13,7 @@ from surveyspark.plans import jobs
 from surveyspark.plans.study import WAVE, Study
 from surveyspark.session import scratch_path
 from surveyspark.sources.files import write_table
+from surveyspark.sources.versions import new_version
 
 MODELS = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
 
@@ -20,19 +21,20 @@ MODELS = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificat
 def run_models(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Fit both weighted models of support, cross-validate them and score every respondent.
 
-    Writes under `out_dir`: logistic/ and forest/, each with model/ and preprocessing/; metrics/,
+    Writes a new version below `out_dir` with logistic/ and forest/, each with model/ and preprocessing/; metrics/,
     the mean and deviation of each model's cross-validated AUC; predictions/, one row per clean
     response, also those without a valid answer; and cells/, support by region and income
     from the ensemble, which are returned.
     """
     study = Study(spark, tables_dir).keep_training()
     study.fit_models()
-    for name in MODELS:
-        save_model(study, out_dir, name)
-    write_table(jobs.mean_auc(jobs.cross_validate(study.training.drop("weight"))), f"{out_dir}/metrics")
-    write_table(study.scored(study.weighted_matrix("response_id", *jobs.CELLS)), f"{out_dir}/predictions")
-    write_table(modelled_cells(study, spark.read.parquet(f"{out_dir}/predictions")), f"{out_dir}/cells")
-    return spark.read.parquet(f"{out_dir}/cells")
+    with new_version(spark, out_dir) as version:
+        for name in MODELS:
+            save_model(study, version, name)
+        write_table(jobs.mean_auc(jobs.cross_validate(study.training.drop("weight"))), f"{version}/metrics")
+        write_table(study.scored(study.weighted_matrix("response_id", *jobs.CELLS)), f"{version}/predictions")
+        write_table(modelled_cells(study, spark.read.parquet(f"{version}/predictions")), f"{version}/cells")
+    return spark.read.parquet(f"{version}/cells")
 
 
 def modelled_cells(study: Study, predictions: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def save_model(study: Study, out_dir: str, name: str) -> None:
 
 
 def load_model(spark: SparkSession, out_dir: str, name: str) -> tuple:
-    """The model `name` (a key of `MODELS`) of an earlier run, with its preprocessing."""
+    """The model `name` (a key of `MODELS`) saved in `out_dir`, with its preprocessing."""
     preprocessing = spark.read.parquet(f"{out_dir}/{name}/preprocessing")
     return MODELS[name].load(f"{out_dir}/{name}/model"), modeling.Preprocessing.read(preprocessing)
 

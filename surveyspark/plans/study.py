@@ -170,7 +170,7 @@ class Study:
 
         A lost executor then costs a re-read rather than a recompute.
         """
-        self.weighted.write.mode("overwrite").parquet(f"{root}/weighted")
+        self.weighted.write.parquet(f"{root}/weighted")
         weighted = self.spark.read.parquet(f"{root}/weighted")
         self.__dict__["weighted"] = weighted
         self.__dict__["clean"] = weighted.drop("weight")

@@ -16,22 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from surveyspark.operators.cleaning import latest_versions
+from surveyspark.sources.versions import listed, mark_complete
 
 FAN_IN = 8
 
 
-def _listed(spark: SparkSession, pattern: str) -> list[str]:
-    """Names of the files or folders that match a glob pattern."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
-    return sorted(status.getPath().getName() for status in found or [])
-
-
 def _parts(spark: SparkSession, table_path: str) -> tuple[set[str], set[str]]:
     """Complete parts, and those among them that a merged part replaces."""
     complete = {
-        name for name in _listed(spark, f"{table_path}/part-*")
-        if _listed(spark, f"{table_path}/{name}/_SUCCESS")
+        name for name in listed(spark, f"{table_path}/part-*")
+        if listed(spark, f"{table_path}/{name}/_SUCCESS")
     }
     merged = [f"{table_path}/{name}/replaces" for name in complete if not name.startswith("part-0-")]
     replaced = {row[0] for row in spark.read.schema("name string").text(merged).collect()} if merged else set()
@@ -60,7 +54,7 @@ def upsert_latest(
         raise ValueError(f"not a batch name: {batch_name!r}")
     spark = batch.sparkSession
     part = f"part-0-{batch_name}"
-    if _listed(spark, f"{table_path}/{part}/_SUCCESS"):
+    if listed(spark, f"{table_path}/{part}/_SUCCESS"):
         return
     latest_versions(batch, key, version).write.mode("overwrite").parquet(f"{table_path}/{part}")
     _merge_levels(spark, table_path, batch.schema, key, version)
@@ -78,8 +72,7 @@ def _merge_levels(spark: SparkSession, table_path: str, schema: StructType, key:
         names = spark.createDataFrame([(name,) for name in gathered], "name string")
         latest_versions(rows, key, version).write.mode("overwrite").parquet(f"{merged}/rows")
         names.coalesce(1).write.mode("overwrite").text(f"{merged}/replaces")
-        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{merged}/_SUCCESS")
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+        mark_complete(spark, merged)
         level += 1
 
 

@@ -7,6 +7,7 @@ from surveyspark.codebook import FEATURES
 from surveyspark.operators import modeling
 from surveyspark.plans import jobs
 from surveyspark.plans.model_run import load_model, run_models
+from surveyspark.sources.versions import current_version
 from surveyspark.plans.study import Study
 
 
@@ -120,6 +121,7 @@ def test_panel_sample_is_subset_of_poisson(spark, sf001):
 def test_model_run_is_kept_and_scores_every_respondent(spark, study, tmp_path):
     out = str(tmp_path / "run")
     cells = run_models(spark, study.tables.dir, out)
+    out = current_version(spark, out)
     predictions = spark.read.parquet(f"{out}/predictions")
     assert predictions.count() == study.clean.count() > study.training.count()
     assert {r["model"]: r["folds"] for r in spark.read.parquet(f"{out}/metrics").collect()} == {"logit": 5, "forest": 5}
