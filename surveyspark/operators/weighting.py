@@ -13,13 +13,19 @@ they run equally on respondent rows (frequency 1) or on weighted cells.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, mul
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surveyspark.operators.ranking import running_totals
+from surveyspark.session import save_table
+
 Margins = list[tuple[str, list[tuple[str, float]]]]
 TARGET_SCHEMA = "var_order int, variable string, category string, share double"
 
@@ -140,6 +146,94 @@ def rake_cells(
     return cells.groupBy(*by).applyInPandas(fit, schema)
 
 
+def rake_spread_cells(
+    cells: DataFrame,
+    targets: DataFrame | Margins,
+    by: Sequence[str],
+    count: str = "n",
+    max_iter: int = 100,
+    tol: float = 1e-8,
+) -> DataFrame:
+    """`rake_cells` for cells too many for one task per group, with the same columns and results.
+
+    With ten questions almost every respondent is a cell of their own. The cells are written once and stay
+    spread over all tasks; what moves are each group's weighted totals per category of one variable,
+    and the multipliers that follow from them: groups times categories numbers, whatever the number of
+    cells. That takes one pass over the cells per variable and sweep.
+    """
+    margins = collect_targets(targets)
+    spark = cells.sparkSession
+    sizes = _group_stats(cells, by, F.sum(count).cast("double").alias("_size")).collect()
+    numbered = spark.createDataFrame(
+        [(*[row[b] for b in by], number) for number, row in enumerate(sizes)],
+        T.StructType([*[cells.schema[b] for b in by], T.StructField("_group", T.IntegerType())]),
+    )
+    same = reduce(and_, [cells[b].eqNullSafe(numbered[b]) for b in by], F.lit(True))
+    # The place of a category in its variable's targets, from 1; 0 without a targeted category.
+    places = [
+        F.coalesce(F.array_position(F.array(*[F.lit(name) for name, _ in categories]), cells[variable]), F.lit(0))
+        for variable, categories in margins
+    ]
+    placed = save_table(
+        cells.join(numbered, same).select(
+            *[cells[c] for c in cells.columns],
+            "_group",
+            *[place.cast("int").alias(f"_place_{i}") for i, place in enumerate(places)],
+        ),
+        "raking-cells",
+    )
+
+    def weight(multipliers: str) -> F.Column:
+        factors = [F.col(multipliers)[i][F.col(f"_place_{i}")] for i in range(len(margins))]
+        return reduce(mul, factors, F.lit(1.0))
+
+    def factors_of(start: dict[int, list[list[float]]]) -> DataFrame:
+        """The multipliers now and at the sweep's start, one row per group: small enough for every task."""
+        columns = {"_group": list(start), "_now": [now[g] for g in start], "_start": list(start.values())}
+        return F.broadcast(spark.createDataFrame(pa.table(columns)))
+
+    now = {g: [[1.0] * (len(categories) + 1) for _, categories in margins] for g in range(len(sizes))}
+    traces: dict[int, list[float]] = {g: [] for g in now}
+    steps: dict[int, list[tuple]] = {g: [] for g in now}
+    moving = list(now)
+    for _ in range(max_iter):
+        if not moving:
+            break
+        start = {g: [list(factors) for factors in now[g]] for g in moving}
+        for g in moving:
+            steps[g] = []
+        for i, (variable, categories) in enumerate(margins):
+            totals = placed.where(F.col(f"_place_{i}") > 0).join(factors_of(start), "_group").groupBy("_group", f"_place_{i}").agg(
+                F.sum(F.col(count) * weight("_now")).alias("total")
+            )
+            for g, place, total in sorted(totals.where("total > 0").collect()):
+                name, share = categories[place - 1]
+                factor = share * sizes[g]["_size"] / total
+                now[g][i][place] *= factor
+                steps[g].append((variable, name, factor))
+        changes = placed.join(factors_of(start), "_group").groupBy("_group").agg(F.max(F.abs(weight("_now") - weight("_start"))))
+        for g, change in changes.collect():
+            traces[g].append(change)
+        moving = [g for g in moving if traces[g][-1] >= tol]
+
+    found = spark.createDataFrame(
+        [(g, now[g], len(traces[g]), g not in moving, traces[g], steps[g]) for g in now],
+        T.StructType(
+            [
+                T.StructField("_group", T.IntegerType()),
+                T.StructField("_now", T.ArrayType(T.ArrayType(T.DoubleType()))),
+                T.StructField("iters", T.IntegerType()),
+                T.StructField("converged", T.BooleanType()),
+                T.StructField("trace", T.ArrayType(T.DoubleType())),
+                T.StructField("last_step", LAST_STEP_TYPE),
+            ]
+        ),
+    )
+    return placed.join(found, "_group").select(
+        *cells.columns, weight("_now").alias("raw_weight"), "iters", "converged", "trace", "last_step"
+    )
+
+
 def raking_cells(df: DataFrame, by: Sequence[str], variables: Sequence[str], extra_aggs: Sequence = ()) -> DataFrame:
     """Collapse rows to (group, raking-variable levels) cells with a row count `n`."""
     return df.groupBy(*by, *variables).agg(F.count(F.lit(1)).alias("n"), *extra_aggs)
@@ -183,6 +277,29 @@ def weight_percentiles(
     return _group_stats(distinct, by, pct.alias("_pct"))
 
 
+def spread_weight_percentiles(
+    df: DataFrame, weight: str, by: Sequence[str], qs: Sequence[float], freq: str
+) -> DataFrame:
+    """`weight_percentiles` where a group's distinct weights are too many for one task.
+
+    Weights are ranked in blocks; a percentile lies between the weights at the two ranks around it.
+    """
+    distinct = df.groupBy(*by, weight).agg(F.sum(freq).cast("long").alias("_f"))
+    ranked = running_totals(distinct, by, [weight], ["_f"])
+    ranked = _attach(ranked, _group_stats(distinct, by, (F.sum("_f") - 1).alias("_last")), by)
+    first, after = F.col("_f_before"), F.col("_f_before") + F.col("_f")
+
+    def at(rank: F.Column) -> F.Column:
+        return F.max(F.when((first <= rank) & (rank < after), F.col(weight)))
+
+    found = []
+    for q in qs:
+        rank = F.col("_last") * F.lit(float(q))
+        low, high = at(F.floor(rank)), at(F.ceil(rank))
+        found.append(low + F.max(rank - F.floor(rank)) * (high - low))
+    return _group_stats(ranked, by, F.array(*found).alias("_pct"))
+
+
 def trim_weights(
     df: DataFrame,
     weight: str,
@@ -282,14 +399,27 @@ def category_shares(
     f = F.col(freq).cast("long") if freq else F.lit(1).cast("long")
     w = F.col(weight) if weight else F.lit(1.0)
     base = df.withColumns({"_f": f, "_w": w * f.cast("double")})
-    totals = _group_stats(base, by, F.sum("_f").alias("rows"), F.sum("_w").alias("_wsum"))
-    stacked = stack_categories(base, variables, [*by, "_f", "_w"]).where(F.col("category").isNotNull())
-    counts = stacked.groupBy(*by, "variable", "category").agg(
+    counts = stack_categories(base, variables, [*by, "_f", "_w"]).groupBy(*by, "variable", "category").agg(
         F.sum("_f").alias("n"), F.sum("_w").alias("_cat_w")
     )
+    # Every row counts once per variable, so any one variable's counts add up to the group's totals.
+    listed = targets.select("variable", "category").distinct().withColumn("_listed", F.lit(True))
+    one = F.col("variable") == variables[0]
+    groups = _group_stats(
+        counts.join(listed, ["variable", "category"], "left"),
+        by,
+        F.sum(F.when(one, F.col("n"))).alias("rows"),
+        F.sum(F.when(one, F.col("_cat_w"))).alias("_wsum"),
+        F.collect_list(F.when(F.col("_listed"), F.struct("variable", "category", "n", "_cat_w"))).alias("_counts"),
+    )
     # Groups x target categories is small: both sides are aggregates.
-    frame = totals.crossJoin(targets.select("var_order", "variable", "category", "share"))
-    out = frame.join(counts, [*by, "variable", "category"], "left")
+    frame = groups.crossJoin(targets.select("var_order", "variable", "category", "share"))
+    mine = F.filter(
+        "_counts", lambda c: (c["variable"] == F.col("variable")) & (c["category"] == F.col("category"))
+    )
+    out = frame.withColumn("_count", F.get(mine, F.lit(0))).withColumns(
+        {"n": F.col("_count.n"), "_cat_w": F.col("_count._cat_w")}
+    )
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return out.select(
         *by,
@@ -314,8 +444,7 @@ def calibration_table(
     shares = category_shares(df, targets, by, weight, variables, freq)
     gap = F.col("weighted_share") - F.col("target")
     flagged = shares.withColumn("gap", gap).withColumn("ok", F.abs(F.col("gap")) < tol)
-    all_ok = flagged.groupBy(*by).agg(F.bool_and("ok").alias("all_ok"))
-    return flagged.join(all_ok, list(by)).select(
+    return flagged.withColumn("all_ok", F.bool_and("ok").over(Window.partitionBy(*by))).select(
         *by, "var_order", "variable", "category", "raw_share", "weighted_share", "target", "gap", "ok", "all_ok"
     )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,15 @@ from surveyspark.operators.weighting import (
     collect_targets,
     normalize_weights,
     rake_cells,
+    rake_spread_cells,
+    spread_weight_percentiles,
     trim_weights,
     weight_diagnostics,
 )
 
 CELL_WEIGHT_COLUMNS = ("raw_weight", "iters", "converged", "norm_weight", "trim_lo", "trim_hi", "trimmed", "weight")
+# Up to this many possible cells, a group is raked in one task; beyond, its cells stay spread over all tasks.
+CELLS_PER_TASK = 1_000_000
 COUNTS = ("n", "n_valid", "y_sum", "bench_sum", "bench_n", "bench_valid_sum", "bench_valid_n")
 
 
@@ -124,10 +129,16 @@ class WeightedSurvey:
             cells = count_cells(self.clean, [*self.by, *self.variables], self.outcome, self.benchmark)
         # The raked cells feed several aggregates below; keep them so the
         # fitting stage runs once.
-        raked = rake_cells(cells, self.margins, self.by, "n", self.max_iter, self.tol).persist()
+        possible = prod(len(categories) + 1 for _, categories in self.margins)
+        rake = rake_cells if possible <= CELLS_PER_TASK else rake_spread_cells
+        raked = rake(cells, self.margins, self.by, "n", self.max_iter, self.tol).persist()
         normed = normalize_weights(raked, "raw_weight", self.by, out="norm_weight", freq="n")
+        bounds = self.trim_bounds
+        if bounds is None and possible > CELLS_PER_TASK:
+            found = spread_weight_percentiles(normed, "norm_weight", self.by, (self.lower, self.upper), "n")
+            bounds = found.select(*self.by, F.col("_pct")[0].alias("trim_lo"), F.col("_pct")[1].alias("trim_hi"))
         trimmed = trim_weights(
-            normed, "norm_weight", self.by, self.lower, self.upper, out="weight", freq="n", bounds=self.trim_bounds
+            normed, "norm_weight", self.by, self.lower, self.upper, out="weight", freq="n", bounds=bounds
         )
         return trimmed.persist()
 

@@ -59,3 +59,9 @@ def test_quality_checks_read_the_respondents_twice(spark, sf001):
     plan = _plan(jobs.delivery_qa(spark, sf001))
     scans = {re.sub(r"#\d+L?", "", columns) for columns in re.findall(r"FileScan parquet \[([^\]]*response_id[^\]]*)\]", plan)}
     assert len(scans) == 1 and "answers-" in plan
+
+
+@pytest.mark.parametrize("name", ["composition_bias", "source_composition_bias"])
+def test_composition_reads_responses_once(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001)).split("Initial Plan")[0]
+    assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "responses" in line]) == 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from surveyspark.operators import weighting
 from surveyspark.plans import jobs
+from surveyspark.plans.weighting import WeightedSurvey
 from tests import brute
 from tests.compare import frames_equal
 
@@ -260,3 +261,36 @@ def test_raking_convergence_report(spark, sf001, expected):
     assert (got["iters"] == want["iters"]).all() and (got["converged"] == want["converged"]).all()
     assert np.allclose(got["last_change"], [t[-1] for t in want["trace"]], atol=1e-12)
     assert (got.loc[got["converged"], "moving_multiplier"].sub(1).abs() < 1e-6).all()
+
+
+def test_ten_questions_are_raked_without_gathering_a_group(spark):
+    # Made-up answers: some missing, some that no target lists, one target that nobody gave.
+    draw = np.random.default_rng(3)
+    questions = [f"q{i}" for i in range(10)]
+    answers = np.array(["a", "b", "c", "other", None], dtype=object)
+    people = pd.DataFrame({q: draw.choice(answers, 600, p=[0.4, 0.3, 0.25, 0.03, 0.02]) for q in questions})
+    people["wave_id"], people["person"] = np.arange(600) % 3 // 2, np.arange(600)
+    people["policy_support"], people["true_prob"] = 1, 0.5
+    margins = [(q, [("a", 0.35), ("b", 0.35), ("c", 0.3)]) for q in questions]
+    margins[4][1].append(("never", 0.01))
+    rows = spark.createDataFrame(people).repartition(5)
+    survey = WeightedSurvey(rows, margins, outcome="policy_support", benchmark="true_prob", max_iter=3)
+    plan = survey.cells._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInPandas" not in plan
+    got = survey.rows(["raw_weight", "iters", "trim_lo", "trim_hi", "weight"]).toPandas().set_index("person")
+    assert len(got) == 600
+    targets = pd.DataFrame([(v, c, s) for v, cs in margins for c, s in cs], columns=["variable", "category", "share"])
+    for _, group in people.groupby("wave_id"):
+        raw, iters, _, _ = brute.rake(group, targets, max_iter=3)
+        mine = got.loc[group["person"]]
+        assert np.allclose(mine["raw_weight"], raw, atol=1e-9) and set(mine["iters"]) == {iters}
+        low, high = (brute.percentile(raw / raw.mean(), q) for q in (0.05, 0.95))
+        clipped = np.clip(raw / raw.mean(), low, high)
+        assert np.allclose(mine[["trim_lo", "trim_hi"]], [low, high])
+        assert np.allclose(mine["weight"], clipped / clipped.mean())
+    gathered = weighting.rake_cells(survey.cells.select("wave_id", *questions, "n"), margins, ["wave_id"], max_iter=3)
+    steps = [
+        cells.select("wave_id", "last_step").distinct().selectExpr("wave_id", "inline(last_step)").toPandas()
+        for cells in (gathered, survey.cells)
+    ]
+    frames_equal(*steps, digits=9)
