@@ -6,11 +6,16 @@ Every random draw is a hash of the unit's key with a salt per purpose
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyspark.functions.columns import key_uniform
-
+from surveyspark.functions.draws import uniforms
+from surveyspark.session import save_table
 
 
 def inclusion_probability(
@@ -61,6 +66,40 @@ def sample_exact(df: DataFrame, n: int, key: str, salt: str = "pick", out: str =
     return ranked
 
 
+def _first_in_order(frame: DataFrame, surveys: int, share: float, key: str) -> DataFrame:
+    """Per survey, the rows among the first `share` of all in its random order, with their `survey` and draw (`pick`)."""
+
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            for survey, draw in enumerate(uniforms([f"pick{r + 1}" for r in range(surveys)], keys), 1):
+                at = np.flatnonzero(draw < share)
+                if len(at):
+                    columns = [*batch.take(pa.array(at)).columns, pa.array(np.full(len(at), survey, np.int32)), pa.array(draw[at])]
+                    yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "survey", "pick"])
+
+    schema = frame.withColumns({"survey": F.lit(1), "pick": F.lit(0.0)}).schema
+    return frame.where(F.col(key).isNotNull()).mapInArrow(picked, schema)
+
+
+def repeated_samples(frame: DataFrame, surveys: int, n: int, prob: str, key: str) -> DataFrame:
+    """The respondents of surveys 1 to `surveys`, each a Poisson draw from the frame and `n` of those drawn (all if fewer).
+
+    The `n` with the smallest draws respond, so only the start of a survey's random order is looked
+    at: as much as holds `n` drawn rows by the sum of the probabilities, and more if that was too little.
+    """
+    expected = frame.agg(F.sum(prob)).first()[0] or 0.0
+    share = min(1.4 * n / expected, 1.0) if expected else 1.0
+    while True:
+        chosen = key_uniform(F.concat(F.lit("sel"), F.col("survey").cast("string")), key) < F.col(prob)
+        drawn = save_table(_first_in_order(frame, surveys, share, key).where(chosen), "drawn")
+        if share == 1.0 or drawn.groupBy("survey").count().where(F.col("count") >= n).count() == surveys:
+            break
+        share = min(8 * share, 1.0)
+    place = F.row_number().over(Window.partitionBy("survey").orderBy("pick", key))
+    return drawn.withColumn("_place", place).where(F.col("_place") <= n).drop("_place", "pick")
+
+
 def expected_sample_size(frame: DataFrame, areas: DataFrame, prob: str = "incl_prob") -> DataFrame:
     """Per area: listed units, expected Poisson draws (sum of probabilities) and their mean."""
     per_area = frame.groupBy("area_id").agg(

@@ -6,7 +6,7 @@ cells of all repetitions; raking, trimming and estimation then run on cells only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.codebook import BENCHMARK, INDICATORS, LABELS, OUTCOME
@@ -101,12 +101,7 @@ def repeated_survey_study(spark: SparkSession, tables_dir: str, surveys: int = S
     people = save_table(_spread(people.withColumn(BENCHMARK, F.lit(None).cast("double")), "unit_id"), "population")
     truth = people.agg(F.avg(OUTCOME).alias("true_support"))
 
-    number = F.col("survey").cast("string")
-    asked = people.withColumn("survey", F.explode(F.sequence(F.lit(1), F.lit(surveys))))
-    drawn = asked.where(key_uniform(F.concat(F.lit("sel"), number), "unit_id") < F.col("incl_prob"))
-    drawn = drawn.withColumn("pick", key_uniform(F.concat(F.lit("pick"), number), "unit_id"))
-    place = F.row_number().over(Window.partitionBy("survey").orderBy("pick", "unit_id"))
-    respondents = drawn.withColumn("place", place).where(F.col("place") <= RESPONDENTS)
+    respondents = sampling.repeated_samples(people, surveys, RESPONDENTS, "incl_prob", "unit_id")
     counts = save_table(count_cells(respondents, ["survey", *study.core_variables]), "surveys")
     found = _summaries(counts, study.core_margins, ["survey"])
     return found.crossJoin(truth).select(

@@ -8,7 +8,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from surveyspark.operators import sampling
 from surveyspark.plans import dashboard, jobs, people, release, replication
 from surveyspark.plans.study import Study
 from tests import brute
@@ -121,6 +123,26 @@ def test_repeated_surveys_of_the_frame(spark, sf001, core):
     assert np.isclose(quality["coverage"], got["covered"].mean())
 
 
+def test_repeated_samples_look_at_the_start_of_each_order(spark, monkeypatch):
+    kept = []
+    save = sampling.save_table
+    monkeypatch.setattr(sampling, "save_table", lambda df, purpose: kept.append(save(df, purpose)) or kept[-1])
+    want = lambda ids, n: {
+        (r, u) for r in (1, 2, 3)
+        for u in sorted((u for u in ids if uniform(f"sel{r}:{u}") < 0.5), key=lambda u: uniform(f"pick{r}:{u}"))[:n]
+    }
+    draw = lambda frame, n: sampling.repeated_samples(frame, 3, n, "incl_prob", "unit_id").select("survey", "unit_id").collect()
+
+    frame = spark.range(-5, 20_000).select(F.col("id").alias("unit_id"), F.lit(0.5).alias("incl_prob"))
+    assert {tuple(r) for r in draw(frame, 200)} == want(range(-5, 20_000), 200)
+    assert len(kept) == 1 and kept[0].count() < 3 * 400
+
+    # Made-up frame of 40 people listed 100 times each: chance leaves the start of an order short of rows.
+    copies = frame.where("unit_id between 0 and 39").crossJoin(spark.range(100)).drop("id")
+    found = draw(copies, 300)
+    assert len(found) == 900 and {tuple(r) for r in found} <= want(range(40), 40)
+
+
 def test_repeat_respondents(spark, sf001, clean):
     got = people.repeat_respondents(spark, sf001).toPandas().set_index(["wave_id", "unit_id"]).sort_index()
     rows = clean[clean["unit_id"].notna()].copy()
