@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from surveyspark.operators.ranking import running_totals
 
 
-def _labelled(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+def _labelled(df: DataFrame, label: str, score: str, by: Sequence[str], count: str | None = None) -> DataFrame:
     return df.where(F.col(label).isin(0, 1) & F.col(score).isNotNull()).select(
-        *by, F.col(label).alias("_y"), F.col(score).cast("double").alias("_s")
+        *by, F.col(label).alias("_y"), F.col(score).cast("double").alias("_s"),
+        (F.col(count) if count else F.lit(1)).alias("_n"),
     )
 
 
@@ -38,12 +39,14 @@ def _auc_from_counts(counts: DataFrame, by: Sequence[str], order: str) -> DataFr
     return per_group.select(*by, "n_pos", "n_neg", auc.alias("auc"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Exact area under the ROC curve per group; tied (positive, negative) pairs count one half."""
-    rows = _labelled(df, label, score, by)
-    counts = rows.groupBy(*by, "_s").agg(
-        F.count_if(F.col("_y") == 1).alias("_pos"), F.count_if(F.col("_y") == 0).alias("_neg")
-    )
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), count: str | None = None) -> DataFrame:
+    """Exact area under the ROC curve per group; tied (positive, negative) pairs count one half.
+
+    With `count`, a row stands for that many equal ones.
+    """
+    rows = _labelled(df, label, score, by, count)
+    of_class = lambda y: F.sum(F.when(F.col("_y") == y, F.col("_n")).otherwise(0))
+    counts = rows.groupBy(*by, "_s").agg(of_class(1).alias("_pos"), of_class(0).alias("_neg"))
     return _auc_from_counts(counts, by, "_s")
 
 

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.codebook import DEMOGRAPHICS, FEATURES, INDICATORS, LABELS, OUTCOME
 from surveyspark.functions.columns import clean_label
 from surveyspark.operators import estimation, modeling
+from surveyspark.operators.forest import Forest
 from surveyspark.plans import jobs
 from surveyspark.plans.study import WAVE, Study
 from surveyspark.session import scratch_path
 from surveyspark.sources.files import write_table
 from surveyspark.sources.versions import new_version
 
-MODELS = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
+MODELS = {"logistic": LogisticRegressionModel, "forest": Forest}
 
 
 def run_models(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
